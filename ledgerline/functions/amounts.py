@@ -50,9 +50,7 @@ def with_amounts(df: DataFrame, text_col: str, accounting: str | None = None, di
     'placeholder' (NULL text or a marker) or 'unparsed'.
     """
     text = F.col(text_col)
-    staged = df.withColumn("_amt_trim", strip_ws(text)).withColumn(
-        "_amt_sq", F.regexp_replace(text, r"(?U)[₹$,\s]", "")
-    )
+    staged = df.withColumns({"_amt_trim": strip_ws(text), "_amt_sq": F.regexp_replace(text, r"(?U)[₹$,\s]", "")})
     staged = staged.withColumn("_amt_hole", text.isNull() | F.col("_amt_trim").isin(PLACEHOLDERS))
     temps = ["_amt_trim", "_amt_sq", "_amt_hole"]
     need_accounting = accounting is not None or reason is not None
@@ -62,7 +60,7 @@ def with_amounts(df: DataFrame, text_col: str, accounting: str | None = None, di
         parens = sq.contains("(") & sq.contains(")")
         staged = staged.withColumn(
             "_amt_signed", F.when(parens, F.concat(F.lit("-"), F.regexp_replace(sq, r"[()]", ""))).otherwise(sq)
-        ).withColumn("_amt_len", F.length("_amt_signed")).withColumn("_amt_lower", F.lower("_amt_signed"))
+        ).withColumns({"_amt_len": F.length("_amt_signed"), "_amt_lower": F.lower("_amt_signed")})
         signed, length, lowered = F.col("_amt_signed"), F.col("_amt_len"), F.col("_amt_lower")
         value = F.when(signed.endswith("%"), _try_decimal(signed.substr(F.lit(1), length - 1)) / F.lit(100))
         for suffix, factor in UNIT_SUFFIXES:
