@@ -92,3 +92,64 @@ def watchlist_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.watchlist_movers(named, "gainers").select(
         "company_id", "ticker", "full_name", "trade_date", "ltp", "change"
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored tables.
+COMPANY_BY_ID_SQL = """
+SELECT company_id, full_name, ticker FROM companies
+WHERE company_id IN (SELECT company_id FROM companies UNION ALL SELECT 0 UNION ALL SELECT 1)
+"""
+
+COMPANY_UNIVERSE_SQL = """
+SELECT company_id, full_name, ticker FROM companies
+WHERE ticker IN (SELECT ticker FROM companies UNION ALL SELECT lower(ticker) FROM companies)
+"""
+
+COMPANY_OVERVIEW_SQL = """
+SELECT company_id, ticker, overview_text AS overview FROM companies
+"""
+
+ANNUAL_REPORTS_SQL = """
+SELECT c.company_id, c.ticker, CAST(g.i - 1 AS INTEGER) AS position,
+       CAST(CASE WHEN g.i <= 3 THEN 2021 + g.i END AS INTEGER) AS year, c.annual_file_ids[g.i] AS file_id
+FROM companies c, LATERAL generate_series(1, len(c.annual_file_ids)) AS g(i)
+WHERE c.annual_file_ids IS NOT NULL
+"""
+
+QUARTERLY_REPORTS_SQL = """
+SELECT c.company_id, CAST(q.q AS INTEGER) AS quarter, c.quarterly_file_ids[len(c.quarterly_file_ids) - q.q + 1] AS file_id
+FROM companies c, (SELECT unnest([1, 2, 3, 4]) AS q) q
+WHERE c.quarterly_file_ids IS NOT NULL AND q.q <= len(c.quarterly_file_ids)
+"""
+
+COMPANY_STATS_SQL = """
+SELECT company_id, metric_group, metric, value, coalesce(unit, '') AS unit, strftime(as_of, '%Y-%m-%d') AS as_of
+FROM metric_snapshots
+"""
+
+SHAREHOLDERS_SQL = """
+SELECT s.company_id, c.full_name, c.ticker,
+       CAST(row_number() OVER (PARTITION BY s.company_id ORDER BY s.holding_id) AS INTEGER) AS ordinal,
+       s.holding_id, s.investor, s.as_of, s.shares, s.chg_shares, s.owned_pct, s.market_value,
+       s.chg_shares_pct, s.portfolio_pct
+FROM shareholdings s JOIN companies c USING (company_id)
+"""
+
+INSIDER_TRADES_VIEW_SQL = """
+SELECT t.trade_id, t.company_id, c.full_name, t.person_name, t.category_of_person, t.security_type,
+       t.action, t.shares, t.pct, t.amount, t.reported_on
+FROM insider_trades t JOIN companies c USING (company_id)
+"""
+
+ALLOCATION_SHARES_SQL = """
+WITH v AS (SELECT * FROM portfolio_positions WHERE value IS NOT NULL),
+t AS (SELECT portfolio_id, asset_type, sum(value) AS total FROM v GROUP BY 1, 2),
+k AS (SELECT portfolio_id, asset_type, category, sum(value) AS total FROM v GROUP BY 1, 2, 3)
+SELECT portfolio_id, 'asset_type' AS level, asset_type AS grp, total,
+       round(100 * total / nullif(sum(total) OVER (PARTITION BY portfolio_id), 0), 1) AS pct
+FROM t
+UNION ALL
+SELECT portfolio_id, 'category' AS level, asset_type || '/' || coalesce(category, '(none)') AS grp, total,
+       round(100 * total / nullif(sum(total) OVER (PARTITION BY portfolio_id, asset_type), 0), 1) AS pct
+FROM k
+"""

@@ -91,3 +91,42 @@ def statement_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = job_dir(spark, "statement_csv")
     return export_statement_csv(facts(spark, tables_dir), out)
+
+
+# Reference SQL (DuckDB dialect): the current fact table straight from the cells.
+CURRENT_FACTS_SQL = r"""
+WITH c AS (
+  SELECT seq, company_id, statement, period_label, value_text, scraped_at,
+         lower(regexp_replace(parameter, '^\s+|\s+$', '', 'g')) AS parameter,
+         regexp_replace(period_label, '^\s+|\s+$', '', 'g') AS label,
+         regexp_replace(value_text, '^\s+|\s+$', '', 'g') AS trimmed,
+         regexp_replace(value_text, '[₹$,\s]', '', 'g') AS squeezed
+  FROM statement_cells
+),
+s AS (
+  SELECT *,
+    CASE WHEN contains(squeezed, '(') AND contains(squeezed, ')')
+         THEN '-' || replace(replace(squeezed, '(', ''), ')', '') ELSE squeezed END AS signed,
+    coalesce(nullif(regexp_extract(label, 'Q[1-4]\s+(\d{4})', 1), ''),
+             nullif(regexp_extract(label, 'Mar\s+(\d{4})', 1), ''),
+             nullif(regexp_extract(label, '(\d{4})', 1), '')) AS fy
+  FROM c
+),
+v AS (
+  SELECT company_id, statement, parameter, scraped_at, seq,
+    CASE WHEN fy IS NOT NULL THEN make_date(CAST(fy AS INTEGER), 3, 31) END AS report_date,
+    CAST(CASE
+      WHEN value_text IS NULL OR trimmed IN ('', '-', '—', 'N/A') THEN NULL
+      WHEN ends_with(signed, '%') THEN TRY_CAST(left(signed, length(signed) - 1) AS DECIMAL(38, 12)) / 100
+      WHEN ends_with(lower(signed), 'cr') THEN TRY_CAST(left(signed, length(signed) - 2) AS DECIMAL(38, 12)) * 10000000
+      WHEN ends_with(lower(signed), 'l') THEN TRY_CAST(left(signed, length(signed) - 1) AS DECIMAL(38, 12)) * 100000
+      WHEN ends_with(lower(signed), 'k') THEN TRY_CAST(left(signed, length(signed) - 1) AS DECIMAL(38, 12)) * 1000
+      ELSE TRY_CAST(signed AS DECIMAL(38, 12)) END AS DECIMAL(28, 6)) AS value
+  FROM s
+)
+SELECT company_id, statement, report_date, parameter,
+       arg_max(value, seq) AS value, arg_max(scraped_at, seq) AS updated_at, max(seq) AS seq
+FROM v
+WHERE report_date IS NOT NULL AND value IS NOT NULL
+GROUP BY company_id, statement, report_date, parameter
+"""
