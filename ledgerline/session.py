@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts stay on (parsers use try_ functions),
 # adaptive execution re-plans joins and coalesces small shuffles at run time,
-# and skewed sort-merge joins are split.
+# skewed sort-merge joins are split, and Arrow batches sent to the XML and HTML
+# parsers stay small because one stored filing or page can be megabytes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
