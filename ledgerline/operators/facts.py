@@ -49,23 +49,31 @@ def parse_cells(cells: DataFrame) -> DataFrame:
 
 
 def accepted_cells(cells: DataFrame) -> DataFrame:
-    return parse_cells(cells).filter(F.col("reason").isNull()).select(*FACT_COLUMNS)
+    """Typed cells with their reject reason; ``latest_per_key`` keeps only accepted ones.
+
+    The accept test is applied inside the winner aggregation rather than as a
+    filter here: a filter on the parsed columns would be pushed below the
+    staged parsing projections and re-expand every parsing expression.
+    """
+    return parse_cells(cells).select(*FACT_COLUMNS, "reason")
 
 
 def rejected_cells(cells: DataFrame) -> DataFrame:
-    """Quarantine rows: seq, raw texts and why the cell was not accepted."""
-    return (
-        parse_cells(cells)
-        .filter(F.col("reason").isNotNull())
-        .select("seq", "company_id", "statement", "period_label", "value_text", "reason")
-        .dropDuplicates(["seq"])
-    )
+    """Quarantine rows: seq, raw texts and why the cell was not accepted (replays once)."""
+    parsed = parse_cells(cells).select("seq", "company_id", "statement", "period_label", "value_text", "reason")
+    return parsed.dropDuplicates(["seq"]).filter(F.col("reason").isNotNull())
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Keep the highest-seq row per fact key (rows already typed as facts)."""
-    winner = F.max_by(F.struct("value", "updated_at", "seq"), F.col("seq")).alias("w")
-    return rows.groupBy(*FACT_KEY).agg(winner).select(*FACT_KEY, "w.value", "w.updated_at", "w.seq")
+    """Keep the highest-seq accepted row per fact key.
+
+    ``rows`` are facts, optionally with a ``reason`` column; rows with a reason
+    never win, and keys with no accepted row disappear after the aggregation.
+    """
+    order = F.when(F.col("reason").isNull(), F.col("seq")) if "reason" in rows.columns else F.col("seq")
+    winner = F.max_by(F.struct("value", "updated_at", "seq"), order).alias("w")
+    best = rows.groupBy(*FACT_KEY).agg(winner).filter(F.col("w").isNotNull())
+    return best.select(*FACT_KEY, "w.value", "w.updated_at", "w.seq")
 
 
 def statement_facts(cells: DataFrame) -> DataFrame:

@@ -68,12 +68,15 @@ def page_statement_facts(parts: DataFrame) -> DataFrame:
     """Facts from financials pages: fiscal date from the header, accounting amount from the cell.
 
     Should a page repeat a (parameter, date), the cell latest in the page wins.
+    Unreadable cells are masked inside the aggregation instead of filtered
+    before it, which keeps the parsing expressions from being re-expanded.
     """
     cells = statement_cells(parts.filter(is_financials_page()))
     typed = with_amounts(with_periods(cells, "header_text", fiscal="report_date"), "value_text", accounting="value")
-    typed = typed.filter(F.col("report_date").isNotNull() & F.col("value").isNotNull())
-    latest = F.max_by(F.struct("value", "url"), F.struct("grid_no", "row_no", "col_no")).alias("w")
-    facts = typed.groupBy("page_id", "parameter", "report_date").agg(latest)
+    readable = F.col("report_date").isNotNull() & F.col("value").isNotNull()
+    position = F.when(readable, F.struct("grid_no", "row_no", "col_no"))
+    latest = F.max_by(F.struct("value", "url"), position).alias("w")
+    facts = typed.groupBy("page_id", "parameter", "report_date").agg(latest).filter(F.col("w").isNotNull())
     return facts.select(
         "page_id", url_symbol("w.url").alias("ticker"), "parameter", "report_date", F.col("w.value").cast(AMOUNT).alias("value")
     )

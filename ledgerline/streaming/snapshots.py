@@ -51,7 +51,7 @@ def merge_into(batch: DataFrame, batch_id: int, table_dir: str, schema: str,
     previous = latest(spark, table_dir, before=batch_id)
     rows = batch
     if previous is not None:
-        rows = spark.read.schema(schema).parquet(previous).unionByName(batch)
+        rows = spark.read.schema(schema).parquet(previous).unionByName(batch, allowMissingColumns=True)
     out = f"{table_dir}/{_version_name(batch_id)}"
     merge(rows).write.mode("overwrite").parquet(out)
     return out
