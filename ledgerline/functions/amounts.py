@@ -33,9 +33,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters Python's str.strip() treats as white space, listed so that trimming
+# is a character-set trim rather than a Unicode-class regular expression.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+_WS_CLASS = "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE)
+
+
 def strip_ws(c) -> Column:
     """Remove white space (any Unicode space) at both ends."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def _try_decimal(text: Column) -> Column:
@@ -50,7 +59,7 @@ def with_amounts(df: DataFrame, text_col: str, accounting: str | None = None, di
     'placeholder' (NULL text or a marker) or 'unparsed'.
     """
     text = F.col(text_col)
-    staged = df.withColumns({"_amt_trim": strip_ws(text), "_amt_sq": F.regexp_replace(text, r"(?U)[₹$,\s]", "")})
+    staged = df.withColumns({"_amt_trim": strip_ws(text), "_amt_sq": F.regexp_replace(text, "[₹$," + _WS_CLASS + "]", "")})
     staged = staged.withColumn("_amt_hole", text.isNull() | F.col("_amt_trim").isin(PLACEHOLDERS))
     temps = ["_amt_trim", "_amt_sq", "_amt_hole"]
     need_accounting = accounting is not None or reason is not None

@@ -151,14 +151,17 @@ def company_year_inputs(facts: DataFrame, signs: str = "as_reported") -> DataFra
     if signs not in ("as_reported", "conventional"):
         raise ValueError(f"unknown signs {signs!r}")
     spark = facts.sparkSession
-    dated = with_fiscal_year(facts).filter(F.col("fiscal_year").between(FIRST_YEAR, LAST_YEAR))
+    dated = with_fiscal_year(facts)
     tagged = dated.join(F.broadcast(symbol_table(spark)), ["statement", "parameter"], "left")
     symbols = [s for _, _, s in SYMBOLS]
     aggs = []
     for s in symbols:
         aggs.append(F.expr(f"CAST(max(CASE WHEN symbol = '{s}' THEN value END) AS DOUBLE)").alias(s))
         aggs.append(F.expr(f"max(CASE WHEN symbol = '{s}' THEN 1 ELSE 0 END)").alias(f"_y_{s}"))
-    per_year = tagged.groupBy("company_id", "fiscal_year").agg(*aggs)
+    # Years are kept by joining a ten-row year table after aggregating: a filter on
+    # the year would be pushed below the fact aggregation and re-run the parsers.
+    years = spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias("fiscal_year"))
+    per_year = tagged.groupBy("company_id", "fiscal_year").agg(*aggs).join(F.broadcast(years), "fiscal_year")
     outputs = []
     for s in symbols:
         sign = "-" if (signs == "conventional" and s in OUTFLOWS) else ""
