@@ -51,51 +51,71 @@ def _try_decimal(text: Column) -> Column:
     return text.try_cast(_WORK)
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# The white-space set as a SQL string literal (the characters themselves), for trim(BOTH ... FROM x).
+_WS_SQL = "'" + WHITESPACE + "'"
+
+_UNITS_SQL = " ".join(
+    f"WHEN endswith(_amt_lower, '{suffix}') THEN "
+    f"try_cast(substr(_amt_signed, 1, _amt_len - {len(suffix)}) AS {_WORK}) * CAST({factor} AS decimal(10,0))"
+    for suffix, factor in UNIT_SUFFIXES
+)
+
+_PLACEHOLDERS_SQL = ", ".join("'" + p + "'" for p in PLACEHOLDERS)
+
+
 def with_amounts(df: DataFrame, text_col: str, accounting: str | None = None, digits: str | None = None,
                  plain: str | None = None, reason: str | None = None) -> DataFrame:
     """Add the requested profile columns parsed from ``text_col``.
 
     ``reason`` is NULL when the accounting profile reads a number, else
     'placeholder' (NULL text or a marker) or 'unparsed'.
+
+    The expressions are SQL text, one expression per staged column, so building
+    the plan costs a handful of calls into the JVM rather than one per operator.
     """
-    text = F.col(text_col)
-    staged = df.withColumns({"_amt_trim": strip_ws(text), "_amt_sq": F.regexp_replace(text, "[₹$," + _WS_CLASS + "]", "")})
-    staged = staged.withColumn("_amt_hole", text.isNull() | F.col("_amt_trim").isin(PLACEHOLDERS))
+    text = _q(text_col)
+    staged = df.withColumns({
+        "_amt_trim": F.expr(f"trim(BOTH {_WS_SQL} FROM {text})"),
+        "_amt_sq": F.expr(f"regexp_replace({text}, r'[₹$,{_WS_CLASS}]', '')"),
+    })
+    staged = staged.withColumn("_amt_hole", F.expr(f"{text} IS NULL OR _amt_trim IN ({_PLACEHOLDERS_SQL})"))
     temps = ["_amt_trim", "_amt_sq", "_amt_hole"]
     need_accounting = accounting is not None or reason is not None
     acc_name = accounting or "_amt_acc"
     if need_accounting:
-        sq = F.col("_amt_sq")
-        parens = sq.contains("(") & sq.contains(")")
-        staged = staged.withColumn(
-            "_amt_signed", F.when(parens, F.concat(F.lit("-"), F.regexp_replace(sq, r"[()]", ""))).otherwise(sq)
-        ).withColumns({"_amt_len": F.length("_amt_signed"), "_amt_lower": F.lower("_amt_signed")})
-        signed, length, lowered = F.col("_amt_signed"), F.col("_amt_len"), F.col("_amt_lower")
-        value = F.when(signed.endswith("%"), _try_decimal(signed.substr(F.lit(1), length - 1)) / F.lit(100))
-        for suffix, factor in UNIT_SUFFIXES:
-            body = signed.substr(F.lit(1), length - len(suffix))
-            value = value.when(lowered.endswith(suffix), _try_decimal(body) * F.lit(factor).cast("decimal(10,0)"))
-        value = value.otherwise(_try_decimal(signed))
+        staged = staged.withColumn("_amt_signed", F.expr(
+            "CASE WHEN contains(_amt_sq, '(') AND contains(_amt_sq, ')') "
+            "THEN concat('-', regexp_replace(_amt_sq, r'[()]', '')) ELSE _amt_sq END"
+        )).withColumns({"_amt_len": F.expr("length(_amt_signed)"), "_amt_lower": F.expr("lower(_amt_signed)")})
+        value = (
+            f"CASE WHEN endswith(_amt_signed, '%') THEN try_cast(substr(_amt_signed, 1, _amt_len - 1) AS {_WORK}) / 100 "
+            f"{_UNITS_SQL} ELSE try_cast(_amt_signed AS {_WORK}) END"
+        )
         staged = staged.withColumn(
-            acc_name, F.when(F.col("_amt_hole"), F.lit(None).cast(AMOUNT)).otherwise(value.cast(AMOUNT))
+            acc_name, F.expr(f"CASE WHEN _amt_hole THEN CAST(NULL AS {AMOUNT}) ELSE CAST({value} AS {AMOUNT}) END")
         )
         temps += ["_amt_signed", "_amt_len", "_amt_lower"]
         if accounting is None:
             temps.append(acc_name)
+    extra = {}
     if digits is not None:
-        staged = staged.withColumn(digits, _try_decimal(F.regexp_replace(text, r"[^0-9.\-]", "")).cast(AMOUNT))
+        extra[digits] = F.expr(f"CAST(try_cast(regexp_replace({text}, r'[^0-9.\\-]', '') AS {_WORK}) AS {AMOUNT})")
     if plain is not None:
-        staged = staged.withColumn(
-            plain,
-            F.when(F.col("_amt_hole"), F.lit(None).cast(AMOUNT)).otherwise(_try_decimal(F.col("_amt_trim")).cast(AMOUNT)),
+        extra[plain] = F.expr(
+            f"CASE WHEN _amt_hole THEN CAST(NULL AS {AMOUNT}) ELSE CAST(try_cast(_amt_trim AS {_WORK}) AS {AMOUNT}) END"
         )
     if reason is not None:
-        staged = staged.withColumn(
-            reason,
-            F.when(F.col(acc_name).isNotNull(), F.lit(None).cast("string"))
-            .when(F.col("_amt_hole"), F.lit("placeholder"))
-            .otherwise(F.lit("unparsed")),
+        extra[reason] = F.expr(
+            f"CASE WHEN {_q(acc_name)} IS NOT NULL THEN CAST(NULL AS string) "
+            "WHEN _amt_hole THEN 'placeholder' ELSE 'unparsed' END"
         )
+    if extra:
+        staged = staged.withColumns(extra)
     return staged.drop(*temps)
 
 

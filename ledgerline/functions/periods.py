@@ -28,18 +28,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, idx: int = 1) -> Column:
-    """regexp_extract that gives NULL rather than '' on no match."""
-    return F.nullif(F.regexp_extract(text, pattern, idx), F.lit(""))
+def _group(pattern: str, idx: int = 1) -> str:
+    """SQL for regexp_extract on the trimmed label that gives NULL rather than '' on no match."""
+    return f"nullif(regexp_extract(_per_t, r'{pattern}', {idx}), '')"
 
 
-def _month_number(abbrev: Column) -> Column:
-    months = F.array(*[F.lit(m) for m in MONTHS])
-    return F.nullif(F.array_position(months, F.lower(abbrev)), F.lit(0)).cast("int")
+_MONTHS_SQL = "array(" + ", ".join(f"'{m}'" for m in MONTHS) + ")"
 
 
-def _iso_prefix(text: Column) -> Column:
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_date(text.substr(1, 10), "yyyy-MM-dd"))
+def _month_number(abbrev_sql: str) -> str:
+    return f"CAST(nullif(array_position({_MONTHS_SQL}, lower({abbrev_sql})), 0) AS int)"
 
 
 def with_periods(df: DataFrame, label_col: str, fiscal: str | None = None, month_end: str | None = None,
@@ -47,40 +45,44 @@ def with_periods(df: DataFrame, label_col: str, fiscal: str | None = None, month
     """Add the requested profile columns read from ``label_col``.
 
     The trimmed label and the month-name parts are staged as columns so each
-    regular expression runs once per row.
+    regular expression runs once per row. Expressions are SQL text, which keeps
+    plan building to a few calls into the JVM.
     """
     staged = df.withColumn("_per_t", strip_ws(F.col(label_col)))
-    text = F.col("_per_t")
     temps = ["_per_t"]
     if fiscal is not None:
-        year = F.coalesce(
-            _group(text, r"Q[1-4]\s+(\d{4})"),
-            _group(text, r"Mar\s+(\d{4})"),
-            _group(text, r"(\d{4})"),
-        ).cast("int")
-        staged = staged.withColumn("_per_fy", year).withColumn(
-            fiscal, F.when(F.col("_per_fy").isNotNull(), F.make_date(F.col("_per_fy"), F.lit(3), F.lit(31)))
+        year = (
+            f"CAST(coalesce({_group(r'Q[1-4]\s+(\d{4})')}, {_group(r'Mar\s+(\d{4})')}, {_group(r'(\d{4})')}) AS int)"
+        )
+        staged = staged.withColumn("_per_fy", F.expr(year)).withColumn(
+            fiscal, F.expr("CASE WHEN _per_fy IS NOT NULL THEN make_date(_per_fy, 3, 31) END")
         )
         temps.append("_per_fy")
     if month_end is not None or sheet is not None:
-        staged = (
-            staged.withColumn("_per_iso", _iso_prefix(text))
-            .withColumn("_per_sp_m", _month_number(_group(text, r"^([A-Za-z]{3})\s+\d{4}$")))
-            .withColumn("_per_sp_y", _group(text, r"^[A-Za-z]{3}\s+(\d{4})$").cast("int"))
-        )
+        staged = staged.withColumns({
+            "_per_iso": F.expr(
+                r"CASE WHEN _per_t RLIKE r'^\d{4}-\d{2}-\d{2}' THEN try_to_date(substr(_per_t, 1, 10), 'yyyy-MM-dd') END"
+            ),
+            "_per_sp_m": F.expr(_month_number(_group(r"^([A-Za-z]{3})\s+\d{4}$"))),
+            "_per_sp_y": F.expr(f"CAST({_group(r'^[A-Za-z]{3}\s+(\d{4})$')} AS int)"),
+        })
         temps += ["_per_iso", "_per_sp_m", "_per_sp_y"]
     if month_end is not None:
-        named = F.when(F.col("_per_sp_m").isNotNull(), F.last_day(F.make_date("_per_sp_y", "_per_sp_m", F.lit(1))))
-        staged = staged.withColumn(month_end, F.coalesce(F.col("_per_iso"), named))
+        staged = staged.withColumn(month_end, F.expr(
+            "coalesce(_per_iso, CASE WHEN _per_sp_m IS NOT NULL THEN last_day(make_date(_per_sp_y, _per_sp_m, 1)) END)"
+        ))
     if sheet is not None:
-        staged = staged.withColumn("_per_d_m", _month_number(_group(text, r"^([A-Za-z]{3})-(?:\d{2}|\d{4})$")))
-        staged = staged.withColumn("_per_d_y", _group(text, r"^[A-Za-z]{3}-(\d{2}|\d{4})$"))
-        dash_year = F.col("_per_d_y")
-        dash_year = F.when(F.length(dash_year) == 2, F.concat(F.lit("20"), dash_year)).otherwise(dash_year).cast("int")
-        dashed = F.when(F.col("_per_d_m").isNotNull(), F.last_day(F.make_date(dash_year, F.col("_per_d_m"), F.lit(1))))
-        spaced = F.when(F.col("_per_sp_m").isNotNull(), F.make_date("_per_sp_y", "_per_sp_m", F.lit(1)))
-        slashed = F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(text, "M/d/yyyy"))
-        staged = staged.withColumn(sheet, F.coalesce(F.col("_per_iso"), dashed, spaced, slashed))
+        staged = staged.withColumns({
+            "_per_d_m": F.expr(_month_number(_group(r"^([A-Za-z]{3})-(?:\d{2}|\d{4})$"))),
+            "_per_d_y": F.expr(_group(r"^[A-Za-z]{3}-(\d{2}|\d{4})$")),
+        })
+        dash_year = "CAST(CASE WHEN length(_per_d_y) = 2 THEN concat('20', _per_d_y) ELSE _per_d_y END AS int)"
+        staged = staged.withColumn(sheet, F.expr(
+            "coalesce(_per_iso, "
+            f"CASE WHEN _per_d_m IS NOT NULL THEN last_day(make_date({dash_year}, _per_d_m, 1)) END, "
+            "CASE WHEN _per_sp_m IS NOT NULL THEN make_date(_per_sp_y, _per_sp_m, 1) END, "
+            r"CASE WHEN _per_t RLIKE r'^\d{1,2}/\d{1,2}/\d{4}$' THEN try_to_date(_per_t, 'M/d/yyyy') END)"
+        ))
         temps += ["_per_d_m", "_per_d_y"]
     return staged.drop(*temps)
 

@@ -158,10 +158,13 @@ def company_year_inputs(facts: DataFrame, signs: str = "as_reported") -> DataFra
     for s in symbols:
         aggs.append(F.expr(f"CAST(max(CASE WHEN symbol = '{s}' THEN value END) AS DOUBLE)").alias(s))
         aggs.append(F.expr(f"max(CASE WHEN symbol = '{s}' THEN 1 ELSE 0 END)").alias(f"_y_{s}"))
-    # Years are kept by joining a ten-row year table after aggregating: a filter on
-    # the year would be pushed below the fact aggregation and re-run the parsers.
-    years = spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias("fiscal_year"))
-    per_year = tagged.groupBy("company_id", "fiscal_year").agg(*aggs).join(F.broadcast(years), "fiscal_year")
+    # Years are kept by joining a ten-row year table after aggregating. A filter on
+    # the year, or the not-null filter Spark infers from a plain equi-join, would be
+    # pushed below the fact aggregation and re-run the period parser above the
+    # scan; the coalesce in the join key keeps that inference from happening.
+    years = spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias("_year"))
+    per_year = tagged.groupBy("company_id", "fiscal_year").agg(*aggs)
+    per_year = per_year.join(F.broadcast(years), F.coalesce(per_year["fiscal_year"], F.lit(-1)) == years["_year"])
     outputs = []
     for s in symbols:
         sign = "-" if (signs == "conventional" and s in OUTFLOWS) else ""

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import cleaning, statements
 from ledgerline.operators.facts import FACT_COLUMNS, rejected_cells, statement_facts
 from ledgerline.session import job_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread
 
 CELL_COLUMNS = ["seq", "company_id", "statement", "parameter", "period_label", "value_text", "scraped_at"]
 
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "statement_cells", CELL_COLUMNS)
+    """Raw cells, spread over all cores when stored in fewer splits (parsing them is CPU-bound)."""
+    return spread(read_table(spark, tables_dir, "statement_cells", CELL_COLUMNS))
 
 
 def companies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,3 +13,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     """Read a table; selecting columns here lets the scan prune the rest."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin a thinly split input over the cluster's cores before CPU-heavy row work.
+
+    A table stored as a few large row groups scans in a few tasks, and parsing
+    it would then run on a few cores. A table already split into at least
+    ``partitions`` (default: the cluster's default parallelism) is returned
+    as it is, so a large table is never shuffled here.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
