@@ -154,16 +154,19 @@ def company_year_inputs(facts: DataFrame, signs: str = "as_reported") -> DataFra
     dated = with_fiscal_year(facts)
     tagged = dated.join(F.broadcast(symbol_table(spark)), ["statement", "parameter"], "left")
     symbols = [s for _, _, s in SYMBOLS]
-    aggs = []
+    # All per-year inputs as one struct of plain aggregates: one expression to
+    # build, and the aggregation still runs as a hash aggregate.
+    fields = []
     for s in symbols:
-        aggs.append(F.expr(f"CAST(max(CASE WHEN symbol = '{s}' THEN value END) AS DOUBLE)").alias(s))
-        aggs.append(F.expr(f"max(CASE WHEN symbol = '{s}' THEN 1 ELSE 0 END)").alias(f"_y_{s}"))
+        fields.append(f"'{s}', CAST(max(CASE WHEN symbol = '{s}' THEN value END) AS DOUBLE)")
+        fields.append(f"'_y_{s}', max(CASE WHEN symbol = '{s}' THEN 1 ELSE 0 END)")
+    inputs = F.expr("named_struct(" + ", ".join(fields) + ")").alias("_in")
     # Years are kept by joining a ten-row year table after aggregating. A filter on
     # the year, or the not-null filter Spark infers from a plain equi-join, would be
     # pushed below the fact aggregation and re-run the period parser above the
     # scan; the coalesce in the join key keeps that inference from happening.
     years = spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias("_year"))
-    per_year = tagged.groupBy("company_id", "fiscal_year").agg(*aggs)
+    per_year = tagged.groupBy("company_id", "fiscal_year").agg(inputs).select("company_id", "fiscal_year", "_in.*")
     per_year = per_year.join(F.broadcast(years), F.coalesce(per_year["fiscal_year"], F.lit(-1)) == years["_year"])
     outputs = []
     for s in symbols:
@@ -222,8 +225,9 @@ def all_ratios(facts: DataFrame, prices: DataFrame, signs: str = "as_reported")
 def ratios_wide(ratios: DataFrame, first: int, last: int, prefix: str = "mar_") -> DataFrame:
     """One row per company and ratio with a row in any year; one column per year in range."""
     labels = [(y, f"{prefix}{y % 100:02d}") for y in range(first, last + 1)]
-    cols = [F.max(F.when(F.col("fiscal_year") == y, F.col("value"))).cast(AMOUNT).alias(c) for y, c in labels]
-    return ratios.groupBy("company_id", "ratio", "percent_or_not").agg(*cols)
+    fields = ", ".join(f"'{c}', CAST(max(CASE WHEN fiscal_year = {y} THEN value END) AS {AMOUNT})" for y, c in labels)
+    wide = ratios.groupBy("company_id", "ratio", "percent_or_not").agg(F.expr(f"named_struct({fields})").alias("_w"))
+    return wide.select("company_id", "ratio", "percent_or_not", "_w.*")
 
 
 def ratio_table_refresh(ratios: DataFrame) -> DataFrame:
@@ -244,16 +248,14 @@ def ratio_table(ratios: DataFrame, companies: DataFrame, first: int = 2021, last
         ratios = ratios.filter(F.col("ratio").isin(names))
     wide = ratios_wide(ratios, first, last, prefix="value_")
     years = [f"{y % 100:02d}" for y in range(first, last + 1)]
-    texts = [
-        F.when(
-            F.col(f"value_{y}").isNotNull(),
-            F.concat(F.col(f"value_{y}").cast("string"), F.when(F.col("percent_or_not"), F.lit("%")).otherwise(F.lit(""))),
-        ).alias(f"text_{y}")
+    texts = ", ".join(
+        f"'text_{y}', CASE WHEN value_{y} IS NOT NULL THEN "
+        f"concat(CAST(value_{y} AS string), CASE WHEN percent_or_not THEN '%' ELSE '' END) END"
         for y in years
-    ]
-    named = with_company(wide, companies, ("full_name",))
+    )
+    named = with_company(wide, companies, ("full_name",)).withColumn("_t", F.expr(f"named_struct({texts})"))
     return named.select(
-        "company_id", "full_name", "ratio", "percent_or_not", *[f"value_{y}" for y in years], *texts
+        "company_id", "full_name", "ratio", "percent_or_not", *[f"value_{y}" for y in years], "_t.*"
     )
 
 
