@@ -111,6 +111,9 @@ def yearly_series(values: DataFrame, keys: list[str], first: int, last: int) ->
 def account_series(facts: DataFrame, companies: DataFrame, accounts: list[str], start: int, end: int) -> DataFrame:
     """One yearly series per company and requested account, routed to its statement."""
     requests = _requests(facts.sparkSession, accounts)
+    # Routing is decided per account, so only the requested accounts' facts are
+    # needed; the filter reaches below the fact aggregation and the parsers.
+    facts = facts.filter(F.col("parameter").isin(sorted({a.strip().lower() for a in accounts})))
     routed = requests.join(route_accounts(facts), "parameter", "inner")
     matched = with_fiscal_year(facts).join(F.broadcast(routed), ["statement", "parameter"], "inner")
     values = matched.select("company_id", F.col("parameter").alias("account"), "requested", "fiscal_year", "value")
