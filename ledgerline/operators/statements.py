@@ -25,8 +25,9 @@ def facts_wide(facts: DataFrame, first: int, last: int, keys: list[str]) -> Data
     """
     years = year_label_columns(first, last)
     dated = with_fiscal_year(facts)
-    cells = [F.max(F.when(F.col("fiscal_year") == y, F.col("value"))).cast(AMOUNT).alias(label) for y, label in years]
-    return dated.groupBy(*keys).agg(*cells)
+    fields = ", ".join(f"'{label}', CAST(max(CASE WHEN fiscal_year = {y} THEN value END) AS {AMOUNT})" for y, label in years)
+    wide = dated.groupBy(*keys).agg(F.expr(f"named_struct({fields})").alias("_w"))
+    return wide.select(*keys, "_w.*")
 
 
 def statement_wide(facts: DataFrame, companies: DataFrame, statement: str, start: int | None = None,
@@ -64,12 +65,17 @@ def wide_to_long(wide: DataFrame, statement: str | None = None) -> DataFrame:
 
 
 def fiscal_year_reshape(facts: DataFrame, companies: DataFrame, start: int = 2016, end: int = 2025) -> DataFrame:
-    """Wide views of all three statements converted back to long facts."""
-    parts = [wide_to_long(statement_wide(facts, companies, s, start, end), s) for s in STATEMENTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Wide views of all three statements converted back to long facts.
+
+    One wide view keyed by statement as well as company and account: a single
+    aggregation over the facts instead of one per statement.
+    """
+    first, last = resolve_year_range(start, end)
+    chosen = facts.filter(F.col("statement").isin(STATEMENTS)).withColumnRenamed("parameter", "account")
+    wide = facts_wide(chosen, first, last, ["company_id", "statement", "account"])
+    labels = [label for _, label in year_label_columns(first, last)]
+    known = with_company(wide, companies).select("company_id", "statement", "account", *labels)
+    return wide_to_long(known)
 
 
 # Statement preference when one account name occurs in several statements.
