@@ -112,15 +112,17 @@ def governance_records(facts: DataFrame) -> DataFrame:
 
 def pivot_records(records: DataFrame, keys: list[str], elements: list[tuple[str, str, str]]) -> DataFrame:
     """One row per key with the last value (in document order) of each listed element, typed."""
-    aggs = []
+    fields = []
     for element, column, dtype in elements:
-        raw = F.max_by(F.col("value"), F.when(F.col("element") == element, F.col("seq")))
+        raw = f"max_by(value, CASE WHEN element = '{element}' THEN seq END)"
         typed = raw if dtype == "string" else (
-            F.try_to_date(raw, "yyyy-MM-dd") if dtype == "date" else raw.try_cast(dtype)
+            f"try_to_date({raw}, 'yyyy-MM-dd')" if dtype == "date" else f"try_cast({raw} AS {dtype})"
         )
-        aggs.append(typed.alias(column))
-    aggs.append(F.min("seq").alias("first_seq"))
-    return records.groupBy(*keys).agg(*aggs)
+        fields.append(f"'{column}', {typed}")
+    fields.append("'first_seq', min(seq)")
+    # One struct expression holding every element's aggregate: a single call to build.
+    row = F.expr("named_struct(" + ", ".join(fields) + ")").alias("_r")
+    return records.groupBy(*keys).agg(row).select(*keys, "_r.*")
 
 
 def resolve_companies(files: DataFrame, companies: DataFrame) -> DataFrame:
