@@ -20,3 +20,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI that file sources report (e.g. ``file:/data/x``)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hadoop_path).toString()).rstrip("/")
