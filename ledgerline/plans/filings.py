@@ -11,12 +11,16 @@ from ledgerline.operators.companies import register_companies as register
 from ledgerline.operators.companies import with_company
 from ledgerline.operators.ordering import ordinal
 from ledgerline.session import job_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread
 from ledgerline.sources.xbrl import file_stem, filings_of_kind, is_side_file, xbrl_facts as flatten
 
 
 def filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "filings", ["path", "content"])
+    """Stored filing files, spread over all cores when stored in fewer splits (parsing is CPU-bound).
+
+    Path filters applied by the jobs still reach the scan, before any shuffle.
+    """
+    return spread(read_table(spark, tables_dir, "filings", ["path", "content"]))
 
 
 def companies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import pages as ops
 from ledgerline.sources.html import page_parts
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread
 
 
 def stored_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "company_pages", ["page_id", "url", "html"])
+    """Stored pages, spread over all cores when stored in fewer splits (parsing them is CPU-bound).
+
+    URL filters applied by the jobs still reach the scan, before any shuffle.
+    """
+    return spread(read_table(spark, tables_dir, "company_pages", ["page_id", "url", "html"]))
 
 
 def page_statement_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
