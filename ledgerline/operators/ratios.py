@@ -222,6 +222,29 @@ def all_ratios(facts: DataFrame, prices: DataFrame, signs: str = "as_reported")
     return rows.withColumn("value", F.col("value").try_cast(AMOUNT))
 
 
+def ratio_names_present(facts: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Distinct ratio names (statement and price) that ``all_ratios`` gives a row for.
+
+    A name has rows when some company reports every input account of its
+    formula in fiscal 2016..2025, so only those accounts' facts are read: the
+    account filter reaches the scan and the other cells are never parsed.
+    ``names`` limits the check to those ratios.
+    """
+    chosen = [r for r in RATIOS + PRICE_RATIOS if names is None or r[0] in names]
+    spark = facts.sparkSession
+    if not chosen:
+        return spark.createDataFrame([], "ratio string")
+    symbols = {sym for _, formula, _ in chosen for sym in formula_inputs(formula)}
+    if symbols:
+        wanted = [(st, acc) for st, acc, sym in SYMBOLS if sym in symbols]
+        facts = facts.filter(
+            F.col("statement").isin(sorted({st for st, _ in wanted})) & F.col("parameter").isin(sorted({a for _, a in wanted}))
+        )
+    # Existence does not depend on the price, so the price column is left NULL.
+    inputs = company_year_inputs(facts).withColumn("P", F.lit(None).cast("double"))
+    return _explode_ratios(inputs, chosen).select("ratio").distinct()
+
+
 def ratios_wide(ratios: DataFrame, first: int, last: int, prefix: str = "mar_") -> DataFrame:
     """One row per company and ratio with a row in any year; one column per year in range."""
     labels = [(y, f"{prefix}{y % 100:02d}") for y in range(first, last + 1)]

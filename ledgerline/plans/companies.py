@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import companies as comp_ops
 from ledgerline.operators import disclosures, portfolio, search
+from ledgerline.operators import ratios as ratio_ops
 from ledgerline.plans.market import prices
-from ledgerline.plans.ratios import all_ratios
 from ledgerline.plans.statements import facts
 from ledgerline.sources.tables import read_table
 
@@ -48,8 +48,18 @@ def search_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    names = all_ratios(spark, tables_dir).select(F.col("ratio").alias("name"))
-    return search.search_parameters(facts(spark, tables_dir), names, "income", 50)
+    """Account and ratio names matching 'income', at most 50.
+
+    Ratio candidates are the names the ratio table holds rows for. The pattern
+    is first applied to the fixed list of ratio names, so only matching ratios
+    are checked against the facts.
+    """
+    query = "income"
+    listed = spark.createDataFrame([(n,) for n, _, _ in ratio_ops.RATIOS + ratio_ops.PRICE_RATIOS], "name string")
+    matching = [r.name for r in listed.filter(F.col("name").ilike(search.like_pattern(query))).collect()]
+    current = facts(spark, tables_dir)
+    names = ratio_ops.ratio_names_present(current, matching).select(F.col("ratio").alias("name"))
+    return search.search_parameters(current, names, query, 50)
 
 
 def company_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

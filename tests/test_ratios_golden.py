@@ -11,6 +11,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.ratios import SYMBOLS, all_ratios
 
@@ -165,3 +166,23 @@ def test_percent_flags(ratios):
     assert ratios[(A, 2022, "dividend_yield")].percent_or_not is True
     assert ratios[(A, 2022, "price_to_book_value")].percent_or_not is False
     assert ratios[(A, 2022, "net_profit_margin")].percent_or_not is True
+
+
+def test_ratio_names_present_equals_full_ratio_names(spark, small):
+    from ledgerline.operators import ratios as ops
+    from ledgerline.operators import search
+    from ledgerline.plans import companies as company_plans
+    from ledgerline.plans.market import prices
+    from ledgerline.plans.statements import facts
+
+    current = facts(spark, small)
+    full = ops.all_ratios(current, prices(spark, small)).select("ratio").distinct()
+    assert sorted(r.ratio for r in ops.ratio_names_present(current).collect()) == sorted(r.ratio for r in full.collect())
+    some = ["current_ratio", "dividend_yield", "no_such_ratio"]
+    expected = sorted(r.ratio for r in full.filter(F.col("ratio").isin(some)).collect())
+    assert sorted(r.ratio for r in ops.ratio_names_present(current, some).collect()) == expected
+    assert ops.ratio_names_present(current, []).count() == 0
+    # The search job matches the search over every ratio name the full ratio table holds.
+    brute = search.search_parameters(current, full.select(F.col("ratio").alias("name")), "income", 50)
+    got = company_plans.search_parameters(spark, small)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in brute.collect()]
