@@ -60,8 +60,13 @@ def accepted_cells(cells: DataFrame) -> DataFrame:
 
 def rejected_cells(cells: DataFrame) -> DataFrame:
     """Quarantine rows: seq, raw texts and why the cell was not accepted (replays once)."""
-    parsed = parse_cells(cells).select("seq", "company_id", "statement", "period_label", "value_text", "reason")
-    return parsed.dropDuplicates(["seq"]).filter(F.col("reason").isNotNull())
+    return rejects_of(parse_cells(cells))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of already parsed cells (output of ``parse_cells``)."""
+    rows = parsed.select("seq", "company_id", "statement", "period_label", "value_text", "reason")
+    return rows.dropDuplicates(["seq"]).filter(F.col("reason").isNotNull())
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleaning, statements
-from ledgerline.operators.facts import FACT_COLUMNS, rejected_cells, statement_facts
+from ledgerline.operators.facts import FACT_COLUMNS, latest_per_key, parse_cells, rejects_of, statement_facts
 from ledgerline.session import job_dir
 from ledgerline.sources.tables import read_table, spread
 
@@ -27,9 +28,20 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_fact_snapshot(raw_cells: DataFrame, out_dir: str) -> str:
-    """Write facts (partitioned by statement) and the quarantine as a new snapshot folder."""
-    statement_facts(raw_cells).write.mode("errorifexists").partitionBy("statement").parquet(f"{out_dir}/facts")
-    rejected_cells(raw_cells).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    """Write facts (partitioned by statement) and the quarantine as a new snapshot folder.
+
+    Both outputs come from the same parsed cells, which are persisted for the
+    two writes so the parsers run once (a lost block is recomputed from the
+    scan); the cache is released when both are written.
+    """
+    parsed = parse_cells(raw_cells).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        latest_per_key(parsed.select(*FACT_COLUMNS, "reason")).write.mode("errorifexists").partitionBy(
+            "statement"
+        ).parquet(f"{out_dir}/facts")
+        rejects_of(parsed).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    finally:
+        parsed.unpersist()
     return f"{out_dir}/facts"
 
 

@@ -10,9 +10,10 @@ and late rows of any delay are applied: no watermark drops data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.facts import FACT_COLUMNS, accepted_cells, latest_per_key, rejected_cells
+from ledgerline.operators.facts import FACT_COLUMNS, latest_per_key, parse_cells, rejects_of
 from ledgerline.operators.market import dedup_quotes
 from ledgerline.streaming.snapshots import merge_into, read_latest
 
@@ -42,8 +43,13 @@ def run_facts_stream(spark: SparkSession, source: str, store: str, files_per_tri
                      available_now: bool = True, glob: str | None = None):
     """Upsert accepted cells into ``store/facts``; rejects go to ``store/rejects/batch=<id>``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(accepted_cells(batch), batch_id, f"{store}/facts", FACTS_SCHEMA, latest_per_key)
-        rejected_cells(batch).write.mode("overwrite").parquet(f"{store}/rejects/batch={batch_id}")
+        # Two outputs from one batch: parse once and keep the parsed rows for both writes.
+        parsed = parse_cells(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_into(parsed.select(*FACT_COLUMNS, "reason"), batch_id, f"{store}/facts", FACTS_SCHEMA, latest_per_key)
+            rejects_of(parsed).write.mode("overwrite").parquet(f"{store}/rejects/batch={batch_id}")
+        finally:
+            parsed.unpersist()
 
     stream = _file_stream(spark, source, CELLS_SCHEMA, files_per_trigger, glob)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{store}/_checkpoint")
