@@ -40,7 +40,8 @@ def ordinal(df: DataFrame, partition_cols: list, order_cols: list, name: str = "
         window = Window.partitionBy(*group_names).orderBy(*orders)
         return base.withColumn(name, F.row_number().over(window).cast("int")).drop(*group_names, "_k")
 
-    probs = [i / ranges for i in range(1, ranges)]
+    # The cut points as one array literal (one expression to build, not one per point).
+    probs = F.expr("array(" + ", ".join(f"CAST({i / ranges!r} AS DOUBLE)" for i in range(1, ranges)) + ")")
     key = F.col("_k").cast("double")
     bounds = base.groupBy(*group_names).agg(F.percentile_approx(key, probs, 1000).alias("_bounds"))
     chunked = base.join(bounds, group_names, "inner").withColumn(
