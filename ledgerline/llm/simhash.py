@@ -13,7 +13,6 @@ which their sorted forms differ.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -26,6 +25,7 @@ from pyspark.sql.column import Column
 
 from ledgerline.llm.components import components
 from ledgerline.llm.storage import stored
+from ledgerline.llm.words import text_blocks
 from ledgerline.sources.tables import read_table, spread
 
 SHINGLE_WORDS = 3
@@ -33,9 +33,6 @@ MAX_DISTANCE = 3
 # Seed of the 64-bit XXH64 shingle hash.
 HASH_SEED = 42
 
-_SPACE = re.compile(rb"[\x20\x09-\x0D]")
-_BLOCK = 1 << 20
-
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The text's SimHash: each bit is set if it is set in over half of the shingle hashes.
@@ -46,7 +43,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     with their length.
     """
     ones, total, words = np.zeros(64, np.int64), 0, []
-    for block in _blocks((text or "").encode().lower()):
+    for block in text_blocks((text or "").encode().lower()):
         words = words[max(0, len(words) - shingle_words + 1):] + block.split()
         if len(words) < shingle_words:
             continue
@@ -62,16 +59,6 @@ def _ones(shingles) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(0, dtype=np.int64)
 
 
-def _blocks(data: bytes) -> Iterator[bytes]:
-    """Pieces of about a megabyte, cut at white space."""
-    start = 0
-    while start < len(data):
-        space = _SPACE.search(data, start + _BLOCK)
-        end = space.start() if space else len(data)
-        yield data[start:end]
-        start = end
-
-
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with ``text`` replaced by its ``fingerprint``, a long."""
     kept = [c for c in docs.columns if c != "text"]
