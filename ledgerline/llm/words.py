@@ -23,13 +23,19 @@ def text_blocks(data: bytes) -> Iterator[bytes]:
         start = end
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word: a run of ASCII letters and digits, in lower case, and of other characters beyond ASCII."""
-    blocks = [_hashes(np.frombuffer(block, np.uint8)) for block in text_blocks((text or "").lower().encode("utf-8", "replace"))]
-    return np.concatenate(blocks) if blocks else np.zeros(0, np.uint64)
+def word_hashes(text: str | None, *beginnings: int) -> np.ndarray:
+    """A 64-bit hash of each word: a run of ASCII letters and digits, in lower case, and of other characters beyond ASCII.
 
+    With ``beginnings``, each word has a row of hashes: its own, and one of its
+    first bytes for each length given.
+    """
+    blocks = text_blocks((text or "").lower().encode("utf-8", "replace"))
+    hashes = [_hashes(np.frombuffer(block, np.uint8), beginnings) for block in blocks]
+    hashes = np.concatenate(hashes) if hashes else np.zeros((0, 1 + len(beginnings)), np.uint64)
+    return hashes if beginnings else hashes[:, 0]
 
-def _hashes(data: np.ndarray) -> np.ndarray:
+
+def _hashes(data: np.ndarray, beginnings: tuple[int, ...]) -> np.ndarray:
     """Each word's characters as a polynomial in ``_BASE``, modulo 2^64, then mixed."""
     values, (powers, inverses) = _values()[data], _powers(1 << max(12, (len(data)).bit_length()))
     edges = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
@@ -37,7 +43,8 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     values *= powers[:len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    ends = np.stack([ends, *(np.minimum(ends, starts + n) for n in beginnings)], axis=1)
+    hashes = (sums[ends] - sums[starts, None]) * inverses[starts, None]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
