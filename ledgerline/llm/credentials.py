@@ -125,6 +125,13 @@ def redacted(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
     return mark.join([*pieces, text[at:]])
 
 
+def without_secrets(docs: DataFrame, mark: str = "[removed]") -> DataFrame:
+    """The documents with every secret in their text replaced by ``mark``, and ``n_chars`` kept true to the text."""
+    clean = secrets(docs, redact=mark)
+    changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", changed).select(*docs.columns)
+
+
 def document_secrets(spark, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts per pattern, a digest of the pattern spans, and all spans."""
     docs = spread(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))

@@ -169,6 +169,19 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(named, docs.selectExpr(*[f"`{c}`" for c in kept], *added).schema)
 
 
+def recognised(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, with their own columns.
+
+    Texts that are null or have no letter are left out. Languages are learned
+    from the documents' own ``lang``; if none has one, all texts with letters stay.
+    """
+    model = learned(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identified(docs.select("text", F.struct(*docs.columns).alias("document")), model)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+
+
 def document_languages(spark, tables_dir: str) -> DataFrame:
     """Predicted language of every document; the held-out quarter is not learned from."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "lang", "text"])

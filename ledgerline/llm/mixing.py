@@ -89,6 +89,11 @@ def emitted(mix: DataFrame) -> DataFrame:
     return mix.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def mixed_corpus(docs: DataFrame) -> DataFrame:
+    """Documents with ``text``, mixed and emitted, with their own columns and ``copy``."""
+    return emitted(mixed(docs.withColumn("size", word_count("text")))).select(*docs.columns, "copy")
+
+
 def mixed_documents(spark, tables_dir: str) -> DataFrame:
     """Words the mix takes of every document, beside its source's size and target."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "source", "text"])

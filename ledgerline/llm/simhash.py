@@ -19,7 +19,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
@@ -119,10 +119,11 @@ def linked(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Every document with its ``fingerprint`` and the smallest ``doc_id`` of its group, ``component_id``.
+    """Every document with its ``fingerprint``, its group, and the smallest ``doc_id`` in the group, ``component_id``.
 
-    ``docs`` needs ``doc_id`` and ``text``; its other columns but the text are
-    kept, and the two results replace columns of those names. Documents belong
+    ``component`` names the group by its smallest fingerprint. ``docs`` needs
+    ``doc_id`` and ``text``; its other columns but the text are kept, and the
+    results replace columns of their names. Documents belong
     to one group when steps of ``max_distance`` or fewer differing bits lead
     from one to the other. Null, empty and blank texts have fingerprint 0 and
     are linked like any other. A null id takes part, but only names a group if
@@ -130,14 +131,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Equal fingerprints are merged before any search, so copies cost one row.
     """
-    docs = docs.drop("fingerprint", "component_id")
+    docs = docs.drop("fingerprint", "component", "component_id")
     marked = stored(fingerprints(spread(docs), shingle_words), "simhash_marks")
     marks = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "simhash_distinct")
     groups = components(linked(marks, max_distance)).withColumnRenamed("node", "fingerprint")
     named = marks.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = stored(named.join(smallest, "component").select("fingerprint", "component_id"), "simhash_groups")
-    return marked.join(ids, "fingerprint").select(*marked.columns, "component_id")
+    ids = stored(named.join(smallest, "component").select("fingerprint", "component", "component_id"), "simhash_groups")
+    return marked.join(ids, "fingerprint").select(*marked.columns, "component", "component_id")
+
+
+def deduplicated(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest ``doc_id``, with its own columns.
+
+    A null id comes last. Of rows that share id and text, one stays.
+    """
+    key = F.md5(F.encode(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"), "UTF-8"))
+    groups = near_duplicates(docs.select("doc_id", "text", key.alias("row_key")), shingle_words, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = stored(groups.groupBy("component").agg(first).select(F.col("first.row_key").alias("kept_key")), "simhash_kept")
+    return (
+        docs.withColumn("row_key", key).join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
+        .where("copy = 1").select(*docs.columns)
+    )
 
 
 def near_duplicate_groups(spark, tables_dir: str) -> DataFrame:
