@@ -132,7 +132,7 @@ def learned(rows: DataFrame, labels: DataFrame, per_class: int = 10000, seed: in
     share = per_class / max(1, training.count())
     trusted = training.join(known.where("label = 1").select("doc_id"), "doc_id").select("features").collect()
     others = training.where(unit_draw("doc_id", seed=seed + 1) < share).select("features").collect()
-    return fitted(*(np.array([r[0] for r in sample]).reshape(len(sample), -1) for sample in (trusted, others)), prior)
+    return fitted(*(np.array([r[0] for r in sample]).reshape(len(sample), len(features(""))) for sample in (trusted, others)), prior)
 
 
 def scored(rows: DataFrame, model: QualityModel) -> DataFrame:
