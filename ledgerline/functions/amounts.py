@@ -5,8 +5,8 @@ accounting  scraped statement cells: currency marks, Indian or Western commas,
 digits      keep only digits, '.' and '-', then parse.
 plain       the trimmed text must already be a number.
 
-All results are ``decimal(28,6)``, rounded half up. Text that does not parse is
-NULL, never an error, so the expressions are safe with ANSI mode on.
+All results are ``decimal(28,6)``, rounded half up. Text that does not parse,
+or is too large, is NULL, never an error, so the expressions are safe with ANSI mode on.
 
 The parsers are DataFrame transforms that stage their intermediate strings as
 columns: each intermediate is computed once per row and the generated code
@@ -61,7 +61,7 @@ _WS_SQL = "'" + WHITESPACE + "'"
 
 _UNITS_SQL = " ".join(
     f"WHEN endswith(_amt_lower, '{suffix}') THEN "
-    f"try_cast(substr(_amt_signed, 1, _amt_len - {len(suffix)}) AS {_WORK}) * CAST({factor} AS decimal(10,0))"
+    f"try_multiply(try_cast(substr(_amt_signed, 1, _amt_len - {len(suffix)}) AS {_WORK}), CAST({factor} AS decimal(10,0)))"
     for suffix, factor in UNIT_SUFFIXES
 )
 
@@ -97,17 +97,17 @@ def with_amounts(df: DataFrame, text_col: str, accounting: str | None = None, di
             f"{_UNITS_SQL} ELSE try_cast(_amt_signed AS {_WORK}) END"
         )
         staged = staged.withColumn(
-            acc_name, F.expr(f"CASE WHEN _amt_hole THEN CAST(NULL AS {AMOUNT}) ELSE CAST({value} AS {AMOUNT}) END")
+            acc_name, F.expr(f"CASE WHEN _amt_hole THEN CAST(NULL AS {AMOUNT}) ELSE try_cast({value} AS {AMOUNT}) END")
         )
         temps += ["_amt_signed", "_amt_len", "_amt_lower"]
         if accounting is None:
             temps.append(acc_name)
     extra = {}
     if digits is not None:
-        extra[digits] = F.expr(f"CAST(try_cast(regexp_replace({text}, r'[^0-9.\\-]', '') AS {_WORK}) AS {AMOUNT})")
+        extra[digits] = F.expr(f"try_cast(try_cast(regexp_replace({text}, r'[^0-9.\\-]', '') AS {_WORK}) AS {AMOUNT})")
     if plain is not None:
         extra[plain] = F.expr(
-            f"CASE WHEN _amt_hole THEN CAST(NULL AS {AMOUNT}) ELSE CAST(try_cast(_amt_trim AS {_WORK}) AS {AMOUNT}) END"
+            f"CASE WHEN _amt_hole THEN CAST(NULL AS {AMOUNT}) ELSE try_cast(try_cast(_amt_trim AS {_WORK}) AS {AMOUNT}) END"
         )
     if reason is not None:
         extra[reason] = F.expr(
@@ -121,12 +121,12 @@ def with_amounts(df: DataFrame, text_col: str, accounting: str | None = None, di
 
 def digits_amount(c) -> Column:
     """Digits profile as a single column expression (it has no shared parts)."""
-    return _try_decimal(F.regexp_replace(_col(c), r"[^0-9.\-]", "")).cast(AMOUNT)
+    return _try_decimal(F.regexp_replace(_col(c), r"[^0-9.\-]", "")).try_cast(AMOUNT)
 
 
 def plain_amount(c) -> Column:
     """Plain profile as a single column expression."""
     trimmed = strip_ws(c)
     return F.when(_col(c).isNull() | trimmed.isin(PLACEHOLDERS), F.lit(None).cast(AMOUNT)).otherwise(
-        _try_decimal(trimmed).cast(AMOUNT)
+        _try_decimal(trimmed).try_cast(AMOUNT)
     )

@@ -47,3 +47,12 @@ def pledged_shares(trades: DataFrame, companies: DataFrame) -> DataFrame:
         "trade_id", "matched_company_id", "company_name", "ticker", "person_name", "category_of_person",
         "action", "shares", "pct", "amount", "reported_on",
     )
+
+
+def corporate_actions(actions: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every corporate action; ``full_name`` and ``ticker`` are NULL if its company is not registered."""
+    named = companies.select("company_id", "full_name", "ticker")
+    return actions.join(named, "company_id", "left").select(
+        "action_id", "company_id", "full_name", "ticker", "series", "purpose", "face_value",
+        "ex_date", "record_date", "book_closure_start_date", "book_closure_end_date",
+    )

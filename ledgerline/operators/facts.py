@@ -66,7 +66,7 @@ def rejected_cells(cells: DataFrame) -> DataFrame:
 def rejects_of(parsed: DataFrame) -> DataFrame:
     """The quarantine rows of already parsed cells (output of ``parse_cells``)."""
     rows = parsed.select("seq", "company_id", "statement", "period_label", "value_text", "reason")
-    return rows.dropDuplicates(["seq"]).filter(F.col("reason").isNotNull())
+    return rows.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -76,9 +76,10 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     never win, and keys with no accepted row disappear after the aggregation.
     """
     order = F.when(F.col("reason").isNull(), F.col("seq")) if "reason" in rows.columns else F.col("seq")
-    winner = F.max_by(F.struct("value", "updated_at", "seq"), order).alias("w")
-    best = rows.groupBy(*FACT_KEY).agg(winner).filter(F.col("w").isNotNull())
-    return best.select(*FACT_KEY, "w.value", "w.updated_at", "w.seq")
+    best = rows.groupBy(*FACT_KEY).agg(
+        F.max_by("value", order).alias("value"), F.max_by("updated_at", order).alias("updated_at"), F.max(order).alias("seq")
+    )
+    return best.filter(F.col("seq").isNotNull())
 
 
 def statement_facts(cells: DataFrame) -> DataFrame:

@@ -34,7 +34,11 @@ def ordinal(df: DataFrame, partition_cols: list, order_cols: list, name: str = "
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     group_names = [f"_g{i}" for i in range(len(parts))] or ["_g0"]
     group_exprs = [p.alias(n) for p, n in zip(parts, group_names)] or [F.lit(0).alias("_g0")]
-    base = df.select("*", *group_exprs, orders[0].alias("_k"))
+    lead = orders[0]
+    # Positions in a date order are ranged by day number; a date has no cast to a number.
+    if _is_rankable(df, lead) and isinstance(df.select(lead.alias("_k")).schema["_k"].dataType, DateType):
+        lead = F.unix_date(lead)
+    base = df.select("*", *group_exprs, lead.alias("_k"))
 
     if not _is_rankable(df, orders[0]):
         window = Window.partitionBy(*group_names).orderBy(*orders)

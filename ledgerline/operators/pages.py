@@ -29,7 +29,7 @@ def url_symbol(url_col: str = "url") -> F.Column:
 
 def is_financials_page(url_col: str = "url") -> F.Column:
     """URL path ending in /financials (a query string may follow)."""
-    return F.col(url_col).rlike(r"/financials/?(\?[^/]*)?$")
+    return F.col(url_col).rlike(r"^[^?#]*/financials([?#].*)?$")
 
 
 def is_consolidated_page(url_col: str = "url") -> F.Column:
@@ -119,12 +119,13 @@ def page_company_keys(parts: DataFrame) -> DataFrame:
     return parts.select("page_id", site_id.alias("site_company_id"), url_symbol("url").alias("symbol"))
 
 
-SCHEDULE_CALL = r"Company\.showSchedule\('([^']+)',\s*'([^']+)',"
+# One call in a handler; a handler may hold several.
+SCHEDULE_CALL = r"showSchedule\(\s*'([^']*)'\s*,\s*'([^']*)'"
 
 
 def page_schedule_items(parts: DataFrame) -> DataFrame:
     """One row per schedule handler of the chosen sections, numbered in document order."""
-    calls = F.filter("onclicks", lambda v: v.rlike(SCHEDULE_CALL))
+    calls = F.flatten(F.transform("onclicks", lambda v: F.regexp_extract_all(v, F.lit(SCHEDULE_CALL), F.lit(0))))
     items = F.transform(
         calls,
         lambda v: F.struct(

@@ -26,8 +26,8 @@ def holdings_view(positions: DataFrame, search: str = "", asset_type: str = "All
         rows = rows.filter(F.col("asset_type") == asset_type)
     if status != "All":
         rows = rows.filter(F.col("status") == status)
-    key = F.col(SORT_KEYS[sort_by])
-    if sort_by == "value":
+    key = F.unix_date(SORT_KEYS[sort_by]).cast("double") if sort_by == "date" else F.col(SORT_KEYS[sort_by])
+    if sort_by in ("date", "value"):
         lead = F.when(key.isNull(), F.lit(float("inf"))).otherwise(-key if descending else key)
         order = [lead, F.col("seq")]
     else:
@@ -100,3 +100,24 @@ def watchlist_movers(watchlist: DataFrame, direction: str = "gainers") -> DataFr
     if direction == "all":
         return watchlist
     raise ValueError(f"unknown direction {direction!r}")
+
+
+def indicator_panel(settings: DataFrame, indicators: DataFrame, own: DataFrame, region: str = "India") -> DataFrame:
+    """Each portfolio's indicators: those of its region that it has not hidden, and those it added.
+
+    A portfolio without a chosen region sees ``region``. An added indicator
+    needs a name and a value; a change that is no number counts as 0. An
+    indicator without a fall points up.
+    """
+    hidden = own.select("portfolio_id", F.col("hidden_indicator_id").alias("indicator_id")).filter("indicator_id IS NOT NULL")
+    shown = (
+        settings.select("portfolio_id", F.coalesce("region", F.lit(region)).alias("region")).join(indicators, "region")
+        .join(hidden, ["portfolio_id", "indicator_id"], "left_anti")
+        .select("portfolio_id", "indicator_id", "name", "value", "change", F.lit(False).alias("added"))
+    )
+    number = F.regexp_extract("change_text", r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))", 1).try_cast("double")
+    added = own.filter("hidden_indicator_id IS NULL AND trim(name) != '' AND trim(value) != ''").select(
+        "portfolio_id", F.col("entry_id").alias("indicator_id"), "name", "value", F.coalesce(number, F.lit(0.0)).alias("change"),
+        F.lit(True).alias("added"),
+    )
+    return shown.unionByName(added).withColumn("direction", F.when(F.col("change") >= 0, "up").otherwise("down"))

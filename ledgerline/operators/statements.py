@@ -64,7 +64,7 @@ def wide_to_long(wide: DataFrame, statement: str | None = None) -> DataFrame:
     )
 
 
-def fiscal_year_reshape(facts: DataFrame, companies: DataFrame, start: int = 2016, end: int = 2025) -> DataFrame:
+def fiscal_year_reshape(facts: DataFrame, start: int = 2016, end: int = 2025) -> DataFrame:
     """Wide views of all three statements converted back to long facts.
 
     One wide view keyed by statement as well as company and account: a single
@@ -74,8 +74,7 @@ def fiscal_year_reshape(facts: DataFrame, companies: DataFrame, start: int = 201
     chosen = facts.filter(F.col("statement").isin(STATEMENTS)).withColumnRenamed("parameter", "account")
     wide = facts_wide(chosen, first, last, ["company_id", "statement", "account"])
     labels = [label for _, label in year_label_columns(first, last)]
-    known = with_company(wide, companies).select("company_id", "statement", "account", *labels)
-    return wide_to_long(known)
+    return wide_to_long(wide.select("company_id", "statement", "account", *labels))
 
 
 # Statement preference when one account name occurs in several statements.

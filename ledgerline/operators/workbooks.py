@@ -1,10 +1,7 @@
 """Statement sections sliced from workbook cell grids and melted to long rows.
 
-A section is a header row of period labels plus the rows below it up to an
-end row (exclusive). Column 0 holds the trimmed parameter name. Sections are
-assigned to cells with a CASE expression over the row number (no join), and
-each value cell meets its header cell in one equi-join on (path, section,
-column).
+A section starts at a known header row of period labels and ends at the first
+blank row below it, however long it is. Column 0 holds the account name.
 """
 
 from __future__ import annotations
@@ -16,62 +13,75 @@ from ledgerline.functions.amounts import strip_ws
 from ledgerline.functions.periods import with_periods
 from ledgerline.sources.xbrl import file_stem
 
-# Sections of the statement sheet: (name, zero-based header row, exclusive end row).
-DEFAULT_SECTIONS = [("Profit & Loss", 15, 31), ("Balance Sheet", 55, 72), ("Cashflow", 80, 85)]
+# Header rows of the statement sheet, counted from 0.
+SECTIONS = {"Profit & Loss": 15, "Balance Sheet": 55, "Cashflow": 80}
 
-# A section found without an end row stops at the first blank row; profit and loss at most 25 rows on.
-PROFIT_AND_LOSS_CAP = 25
 
+def _filled(cells: DataFrame) -> DataFrame:
+    return cells.filter(F.col("row").isNotNull() & (strip_ws("text") != ""))
 
-def section_bounds(cells: DataFrame, headers: list[tuple[str, int]]) -> DataFrame:
-    """End rows per (path, section) when only header rows are known.
 
-    The end is the first blank row after the header (from ``lead`` over the
-    occupied rows of each sheet), else one past the last row;
-    'Profit & Loss' ends no later than header + 25.
+def section_bounds(cells: DataFrame, sections: dict[str, int] | None = None) -> DataFrame:
+    """``path``, ``section``, ``header_row`` and ``end_row`` (the first blank row) of every section with a header.
+
+    Rows without a gap between them share the difference of row number and
+    position, so each sheet falls into runs of filled rows.
     """
-    occupied = cells.filter(F.col("kind") != "error").select("path", "row").distinct()
-    w = Window.partitionBy("path").orderBy("row")
-    gaps = occupied.withColumn("_next", F.lead("row").over(w))
-    rows = []
-    for name, header in headers:
-        run_end = gaps.filter(
-            (F.col("row") >= header) & (F.col("_next").isNull() | (F.col("_next") != F.col("row") + 1))
-        ).groupBy("path").agg((F.min("row") + 1).alias("end_row"))
-        end = F.least("end_row", F.lit(header + PROFIT_AND_LOSS_CAP)) if name == "Profit & Loss" else F.col("end_row")
-        rows.append(run_end.select("path", F.lit(name).alias("section"), F.lit(header).alias("header_row"), end.alias("end_row")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def workbook_sections_long(cells: DataFrame, sections: list[tuple[str, int, int]] | None = None) -> DataFrame:
-    """(parameter, report_date, value, section, company_name) rows from every workbook grid."""
-    sections = sections or DEFAULT_SECTIONS
-    row = F.col("row")
-    section = F.lit(None).cast("string")
-    role = F.lit(None).cast("string")
-    for name, header, end in reversed(sections):
-        section = F.when((row >= header) & (row < end), F.lit(name)).otherwise(section)
-        role = F.when(row == header, F.lit("header")).when((row > header) & (row < end), F.lit("body")).otherwise(role)
-    tagged = cells.filter(F.col("kind") != "error").select("path", "row", "col", "text", section.alias("section"), role.alias("role"))
-    tagged = tagged.filter(F.col("section").isNotNull())
-    headers = tagged.filter((F.col("role") == "header") & (F.col("col") >= 1)).select(
-        "path", "section", "col", F.col("text").alias("header_text")
+    position = F.row_number().over(Window.partitionBy("path").orderBy("row"))
+    runs = (
+        _filled(cells).select("path", "row").distinct().withColumn("run", F.col("row") - position)
+        .groupBy("path", "run").agg(F.min("row").alias("first"), F.max("row").alias("last"))
     )
-    names = tagged.filter((F.col("role") == "body") & (F.col("col") == 0)).select(
-        "path", "section", "row", strip_ws("text").alias("parameter")
+    headers = F.array(*[F.struct(F.lit(n).alias("section"), F.lit(r).alias("header_row")) for n, r in (sections or SECTIONS).items()])
+    return (
+        runs.select("path", "first", "last", F.inline(headers))
+        .filter(F.col("header_row").between(F.col("first"), F.col("last")))
+        .select("path", "section", "header_row", (F.col("last") + 1).alias("end_row"))
     )
-    values = tagged.filter((F.col("role") == "body") & (F.col("col") >= 1)).select("path", "section", "row", "col", "text")
-    rows = values.join(names, ["path", "section", "row"], "inner").filter(
-        (F.lower("parameter") != "report date") & (strip_ws("text") != "")
+
+
+def section_values(cells: DataFrame, sections: dict[str, int] | None = None) -> DataFrame:
+    """Every filled cell of a section's accounts: path, section, row, col, parameter, header_text, text.
+
+    Rows named "report date" are left out. Column 0, the account's own name, is among the cells.
+    """
+    placed = _filled(cells).join(section_bounds(cells, sections), "path").filter("row >= header_row AND row < end_row")
+    headers = placed.filter("row = header_row").select("path", "section", "col", F.col("text").alias("header_text"))
+    body = placed.filter("row > header_row").select("path", "section", "row", "col", "text")
+    names = body.filter("col = 0").select("path", "section", "row", strip_ws("text").alias("parameter"))
+    return (
+        body.join(names, ["path", "section", "row"], "left")
+        .filter(F.coalesce(F.lower("parameter"), F.lit("")) != "report date")
+        .join(headers, ["path", "section", "col"], "left")
     )
-    rows = rows.join(headers, ["path", "section", "col"], "left").withColumn(
+
+
+def workbook_sections_long(values: DataFrame) -> DataFrame:
+    """(parameter, report_date, value, section, company_name) rows from ``section_values``."""
+    rows = values.filter("col > 0").withColumn(
         "period_label", F.coalesce(F.nullif(strip_ws("header_text"), F.lit("")), F.lit("Unknown_Date"))
     )
-    typed = with_periods(rows, "period_label", sheet="report_date")
-    return typed.select(
-        F.col("parameter"), "period_label", "report_date", F.col("text").alias("value"), "section",
-        file_stem("path").alias("company_name"),
-    ).withColumn("company_name", F.regexp_replace("company_name", r"\.xlsx$", ""))
+    return with_periods(rows, "period_label", sheet="report_date").select(
+        "parameter", "period_label", "report_date", F.col("text").alias("value"), "section",
+        F.regexp_replace(file_stem("path"), r"\.xlsx$", "").alias("company_name"),
+    )
+
+
+def load_report(files: DataFrame, cells: DataFrame, values: DataFrame, sections: dict[str, int] | None = None) -> DataFrame:
+    """What each file gave, one row per section: status, end row, and numbers of accounts and values."""
+    names = F.array(*[F.lit(n) for n in (sections or SECTIONS)])
+    failed = cells.filter("row IS NULL").select("path", "kind")
+    counts = values.groupBy("path", "section").agg(
+        F.count_distinct("row").alias("n_accounts"), F.count_if(F.col("col") > 0).alias("n_values")
+    )
+    status = (
+        F.when(F.col("kind") == "error", "unreadable").when(F.col("kind") == "no_sheet", "no_sheet")
+        .when(F.col("end_row").isNull(), "no_section").otherwise("loaded")
+    )
+    return (
+        files.select("path", F.explode(names).alias("section"))
+        .join(failed, "path", "left").join(section_bounds(cells, sections), ["path", "section"], "left")
+        .join(counts, ["path", "section"], "left")
+        .select("path", "section", status.alias("status"), F.col("end_row").cast("int"),
+                *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ("n_accounts", "n_values")])
+    )

@@ -163,3 +163,26 @@ SELECT portfolio_id, 'category' AS level, asset_type || '/' || coalesce(category
        round(100 * total / nullif(sum(total) OVER (PARTITION BY portfolio_id, asset_type), 0), 1) AS pct
 FROM k
 """
+
+
+def dividends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corporate actions with their dates, beside the company they belong to, if it is registered."""
+    return disclosures.corporate_actions(read_table(spark, tables_dir, "corporate_actions"), companies(spark, tables_dir))
+
+
+UNREAD_ALERT_COUNTS_SQL = """
+SELECT portfolio_id, count(*) FILTER (WHERE unread) AS n_unread FROM news_alerts GROUP BY portfolio_id
+"""
+
+
+def unread_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unread news alerts of every portfolio that has alerts."""
+    alerts = read_table(spark, tables_dir, "news_alerts", ["portfolio_id", "unread"])
+    return alerts.groupBy("portfolio_id").agg(F.count_if("unread").alias("n_unread"))
+
+
+def indicator_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The economic indicators each portfolio's panel shows."""
+    return portfolio.indicator_panel(*(
+        read_table(spark, tables_dir, name) for name in ("panel_settings", "indicators", "owner_indicators")
+    ))

@@ -3,6 +3,8 @@ sustainability tables from the flattened facts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,10 @@ def load_governance(spark: SparkSession, files: DataFrame, company_table: DataFr
 
     ``store`` holds ``manifest``, ``quarantine`` and one folder per table, each
     carrying ``path`` and ``company_id``. Paths already in the manifest are
-    skipped, so loading a file again appends nothing.
+    skipped, so loading a file again appends nothing. Every run writes folders
+    of its own and its part of the manifest last. What an interrupted run left
+    is in no manifest: ``loaded_rows`` does not read it, and the next run loads
+    those files again.
     """
     from ledgerline.sources.paths import exists
 
@@ -58,14 +63,22 @@ def load_governance(spark: SparkSession, files: DataFrame, company_table: DataFr
     if facts is None:
         facts = flattened(spark, files, "governance_facts")
     manifest = ops.governance_manifest(facts, files, company_table)
-    manifest.write.mode("append").parquet(f"{store}/manifest")
-    current = spark.read.parquet(f"{store}/manifest")
-    loaded = current.filter(F.col("status") == "loaded").join(files.select("path"), "path", "left_semi")
+    run = f"run=r{uuid.uuid4().hex}"
+    manifest.write.parquet(f"{store}/pending/{run}")
+    current = spark.read.parquet(f"{store}/pending/{run}")
+    loaded = current.filter(F.col("status") == "loaded")
     for cls, (table, _) in ops.GOVERNANCE_TABLES.items():
-        ops.governance_table(facts, loaded, cls).write.mode("append").parquet(f"{store}/{table}")
-    reasons = current.filter(F.col("status") != "loaded").join(files.select("path"), "path", "left_semi")
-    reasons.select("path", F.col("status").alias("reason")).write.mode("append").parquet(f"{store}/quarantine")
-    return current.join(files.select("path"), "path", "left_semi")
+        ops.governance_table(facts, loaded, cls).write.parquet(f"{store}/{table}/{run}")
+    reasons = current.filter(F.col("status") != "loaded")
+    reasons.select("path", F.col("status").alias("reason")).write.parquet(f"{store}/quarantine/{run}")
+    current.write.parquet(f"{store}/manifest/{run}")
+    return spark.read.parquet(f"{store}/manifest/{run}")
+
+
+def loaded_rows(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """One governance table of ``store``, without what interrupted runs left."""
+    runs = spark.read.parquet(f"{store}/manifest").select("run").distinct()
+    return spark.read.parquet(f"{store}/{table}").join(runs, "run", "left_semi").drop("run")
 
 
 def governance_filing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +89,7 @@ def governance_filing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _governance(spark: SparkSession, tables_dir: str, record_class: str) -> DataFrame:
     files = filings_of_kind(filings(spark, tables_dir), "cg")
-    facts = flatten(files)
+    facts = flattened(spark, files, "governance_facts")
     manifest = ops.governance_manifest(facts, files, companies(spark, tables_dir))
     loaded = manifest.filter(F.col("status") == "loaded")
     return ops.governance_table(facts, loaded, record_class)
@@ -118,7 +131,7 @@ def governance_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     parts = []
     for table, _ in ops.GOVERNANCE_TABLES.values():
-        rows = spark.read.parquet(f"{store}/{table}").filter(F.col("company_id").isNotNull())
+        rows = loaded_rows(spark, store, table).filter(F.col("company_id").isNotNull())
         parts.append(rows.select(
             F.lit(table).alias("source_table"), "company_id", "path", "record",
             person[table].alias("person_or_committee"), F.col(event[table]).alias("event_date"),
@@ -201,5 +214,5 @@ def register_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = register(comp.select("company_id", "ticker"), tickers)
     out = f"{job_dir(spark, 'companies')}/companies"
     new_rows = result.filter("is_new").select("company_id", "ticker", F.col("ticker").alias("full_name"))
-    comp.select("company_id", "ticker", "full_name").unionByName(new_rows).write.mode("errorifexists").parquet(out)
+    comp.unionByName(new_rows, allowMissingColumns=True).write.mode("errorifexists").parquet(out)
     return result

@@ -79,7 +79,7 @@ def statement_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fiscal_year_reshape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.fiscal_year_reshape(facts(spark, tables_dir), companies(spark, tables_dir), 2016, 2025)
+    return statements.fiscal_year_reshape(facts(spark, tables_dir), 2016, 2025)
 
 
 def route_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

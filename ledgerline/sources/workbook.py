@@ -6,7 +6,8 @@ kind)`` with zero-based row and column, for non-empty cells only. ``kind`` is
 ``text``, ``number`` or ``date``; shared strings, inline strings and date
 serials (cells styled with a date format) are resolved, and dates are given as
 ISO ``yyyy-mm-dd`` text. A file that cannot be read yields one row with
-``kind = 'error'`` and the message as text.
+``kind = 'error'`` and the message as text, and a workbook without the sheet
+one row with ``kind = 'no_sheet'``.
 """
 
 from __future__ import annotations
@@ -80,6 +81,7 @@ def _cells_of(path: str, content: bytes, sheet: str):
         zf = zipfile.ZipFile(io.BytesIO(content))
         part = _sheet_part(zf, sheet)
         if part is None:
+            yield (path, sheet, None, None, None, "no_sheet")
             return
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():

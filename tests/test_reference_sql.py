@@ -27,6 +27,7 @@ CASES = [
     ("shareholders", companies.shareholders, companies.SHAREHOLDERS_SQL),
     ("insider_trades_view", companies.insider_trades_view, companies.INSIDER_TRADES_VIEW_SQL),
     ("allocation_shares", companies.allocation_shares, companies.ALLOCATION_SHARES_SQL),
+    ("unread_alert_counts", companies.unread_alert_counts, companies.UNREAD_ALERT_COUNTS_SQL),
 ]
 
 

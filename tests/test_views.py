@@ -45,16 +45,17 @@ def test_statement_accounts_match_without_case(spark, companies):
     assert [r.account for r in got.collect()] == ["total assets"]
 
 
-def test_fiscal_year_reshape_inverts_wide(spark, companies):
+def test_fiscal_year_reshape_inverts_wide(spark):
     facts = _facts(spark, [(1, "profit_and_loss", 2016, "net income", 5), (1, "balance_sheet", 2025, "net income", 6),
                            (1, "cashflow", 2015, "capex", 1), (3, "profit_and_loss", 2020, "net income", 2),
                            (2, "balance_sheet", 2020, "minority interest", -3.5)])
-    got = sorted(tuple(r) for r in statements.fiscal_year_reshape(facts, companies, 2016, 2025).collect())
+    got = sorted(tuple(r) for r in statements.fiscal_year_reshape(facts, 2016, 2025).collect())
     assert got == [
         (1, "balance_sheet", "net income", 2025, dt.date(2025, 3, 31), Decimal("6.000000")),
         (1, "profit_and_loss", "net income", 2016, dt.date(2016, 3, 31), Decimal("5.000000")),
         (2, "balance_sheet", "minority interest", 2020, dt.date(2020, 3, 31), Decimal("-3.500000")),
-    ]  # fiscal 2015 is out of range and company 3 is unknown
+        (3, "profit_and_loss", "net income", 2020, dt.date(2020, 3, 31), Decimal("2.000000")),
+    ]  # fiscal 2015 is out of range; company 3 has facts though it is not registered
 
 
 def test_fiscal_year_reshape_equals_facts(spark, small):
