@@ -6,6 +6,7 @@ month_end  section headers: an ISO date prefix, or 'Mon YYYY' as that month's
            last day.
 sheet      workbook headers: an ISO prefix, 'Mon-YY' (20YY) or 'Mon-YYYY' as
            month end, 'Mon YYYY' as the first of the month, or M/D/YYYY.
+compact    document dates such as 202406, read as a year and a month.
 
 Unreadable labels give NULL. Fiscal years end on 31 March, so the fiscal year
 of a date is ``year(date + 9 months)``.
@@ -87,6 +88,17 @@ def with_periods(df: DataFrame, label_col: str, fiscal: str | None = None, month
     return staged.drop(*temps)
 
 
+def compact_period(text) -> tuple[Column, Column]:
+    """Year and month of a YYYYMM text: 9999 without four characters, January without six.
+
+    Characters that are no number give NULL.
+    """
+    length = F.coalesce(F.length(text), F.lit(0))
+    year = F.when(length >= 4, F.substring(text, 1, 4).try_cast("int")).otherwise(9999)
+    month = F.when(length >= 6, F.substring(text, 5, 2).try_cast("int")).otherwise(1)
+    return year, month
+
+
 def fiscal_year(date_col) -> Column:
     """Fiscal year of a date: the year in which its 31 March year end falls."""
     return F.year(F.add_months(_col(date_col), 9)).cast("int")

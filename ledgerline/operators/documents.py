@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.periods import compact_period
+
 DOC_KEY = ["ticker", "year", "month", "source_file"]
 
 # Top-level keys that are not categories.
@@ -64,29 +66,70 @@ def _keys(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merged_documents(parsed: DataFrame) -> DataFrame:
-    """One row per classified document and category, with the last metadata seen."""
+def with_compact_dates(parsed: DataFrame) -> DataFrame:
+    """Give documents that carry a ``date`` such as 202406 in place of year and month those two keys.
+
+    ``date`` is then no category. Documents with a year or a month stay as they are.
+    """
+    plain = F.col("plain")
+    dated = (
+        F.map_contains_key(plain, "date") & ~F.map_contains_key(plain, "year") & ~F.map_contains_key(plain, "month")
+    )
+    year, month = compact_period(plain["date"])
+    parts = F.create_map(F.lit("year"), year.cast("string"), F.lit("month"), month.cast("string"))
+    return parsed.withColumns({
+        "plain": F.when(dated, F.map_concat("plain", parts)).otherwise(plain),
+        "doc": F.when(dated, F.map_filter("doc", lambda k, v: k != "date")).otherwise(F.col("doc")),
+    })
+
+
+def document_categories(parsed: DataFrame) -> DataFrame:
+    """One row per classified document and category, with the value of the last line that carries it."""
     docs = _keys(parsed).filter(~F.col("is_call"))
-    order = F.struct("export_file", "line_no")
-    entries = docs.select(*DOC_KEY, order.alias("_at"), F.explode(F.map_filter(
+    entries = docs.select(*DOC_KEY, F.struct("export_file", "line_no").alias("_at"), F.explode(F.map_filter(
         "doc", lambda k, v: ~k.isin(RESERVED_KEYS)
     )).alias("category", "value"))
-    merged = entries.groupBy(*DOC_KEY, "category").agg(F.max_by("value", "_at").alias("value"))
-    meta = (
-        docs.filter(F.col("metadata").isNotNull())
-        .groupBy(*DOC_KEY)
-        .agg(F.max_by("metadata", order).alias("_meta"))
-        .select(*[F.col(k).alias(f"_m_{k}") for k in DOC_KEY], F.from_json("_meta", METADATA_SCHEMA).alias("_m"))
-    )
-    cond = None
-    for k in DOC_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"_m_{k}"))
-        cond = c if cond is None else cond & c
-    joined = merged.join(meta, cond, "left")
-    return joined.select(
-        *DOC_KEY, "category", "value",
-        F.col("_m.classification_model").alias("classification_model"),
-        F.col("_m.classified_on").alias("classified_on"),
+    return entries.groupBy(*DOC_KEY, "category").agg(F.max_by("value", "_at").alias("value"))
+
+
+def document_metadata(parsed: DataFrame) -> DataFrame:
+    """``classification_model`` and ``classified_on`` of each document's last line with metadata."""
+    docs = _keys(parsed).filter(~F.col("is_call") & F.col("metadata").isNotNull())
+    last = docs.groupBy(*DOC_KEY).agg(F.max_by("metadata", F.struct("export_file", "line_no")).alias("_meta"))
+    return last.select(*DOC_KEY, F.from_json("_meta", METADATA_SCHEMA).alias("_m")).select(*DOC_KEY, "_m.*")
+
+
+def _with_metadata(categories: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Join documents' metadata to their categories; a NULL in a key equals another NULL."""
+    renamed = metadata.withColumnsRenamed({k: f"_m_{k}" for k in DOC_KEY})
+    same = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in DOC_KEY]
+    return categories.join(renamed, same, "left").drop(*[f"_m_{k}" for k in DOC_KEY])
+
+
+def merged_documents(parsed: DataFrame) -> DataFrame:
+    """One row per classified document and category, with the last metadata seen."""
+    return _with_metadata(document_categories(parsed), document_metadata(parsed))
+
+
+def merged_into_store(store: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``store``, a table of merged documents, after applying the lines of a new export.
+
+    A document's categories and metadata are replaced where the export carries
+    them and stay otherwise. ``origin`` tells what became of each category:
+    ``kept``, ``replaced`` (also by an equal value) or ``added``. Applying the
+    same export again changes no value.
+    """
+    def latest(old: DataFrame, new: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+        both = old.select(*key, *values, F.lit(0).alias("_new")).unionByName(new.select(*key, *values, F.lit(1).alias("_new")))
+        return both.groupBy(*key).agg(
+            F.max_by(F.struct(*values), "_new").alias("_v"), F.min("_new").alias("_first"), F.max("_new").alias("_last")
+        )
+
+    origin = F.when(F.col("_last") == 0, "kept").when(F.col("_first") == 0, "replaced").otherwise("added")
+    categories = latest(store, document_categories(parsed), [*DOC_KEY, "category"], ["value"])
+    metadata = latest(store, document_metadata(parsed), DOC_KEY, ["classification_model", "classified_on"])
+    return _with_metadata(
+        categories.select(*DOC_KEY, "category", "_v.value", origin.alias("origin")), metadata.select(*DOC_KEY, "_v.*")
     )
 
 

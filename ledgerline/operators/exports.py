@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Short section codes of the three statements, as used in export folder names.
@@ -44,3 +46,36 @@ def export_statement_csv(facts: DataFrame, out_dir: str) -> DataFrame:
     return back.select(
         F.col("company_id").cast("bigint").alias("company_id"), "section", "parameter", "report_date", "value"
     )
+
+
+HOLDINGS_SCHEMA = (
+    "assetType string, name string, category string, quantity double, price double, value double, status string, "
+    "date date, portfolio_id long"
+)
+
+# Outer white space and line breaks stay in the text.
+EXACT_CSV = {
+    "header": "true", "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def export_holdings_csv(holdings: DataFrame, out_dir: str) -> DataFrame:
+    """Write one CSV file with a header per portfolio, latest holdings first, and read all lines back.
+
+    The files lie under ``portfolio_id=<id>/``. ``line_no`` counts a file's
+    lines from 1, without the header.
+    """
+    rows = holdings.select(
+        F.col("asset_type").alias("assetType"), "name", "category", "quantity", "price", "value", "status",
+        F.col("opened_on").alias("date"), "portfolio_id", "seq",
+    )
+    in_order = rows.repartition("portfolio_id").sortWithinPartitions("portfolio_id", F.desc("date"), "seq").drop("seq")
+    in_order.write.partitionBy("portfolio_id").options(**EXACT_CSV, nullValue="", emptyValue='""').csv(out_dir)
+    # A file with line breaks in its values is read by one task, in order, so rising ids keep its lines in order.
+    # Empty text is quoted and NULL is not. The reader tells them apart only if NULL stands for a text that no file holds.
+    reader = holdings.sparkSession.read.options(**EXACT_CSV, nullValue=uuid.uuid4().hex, emptyValue="", multiLine="true")
+    lines = reader.schema(HOLDINGS_SCHEMA).csv(out_dir)
+    place = F.row_number().over(Window.partitionBy("portfolio_id").orderBy("_at"))
+    numbered = lines.withColumn("_at", F.monotonically_increasing_id()).withColumn("line_no", place)
+    return numbered.select("portfolio_id", "line_no", *lines.columns[:-1])

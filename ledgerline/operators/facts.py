@@ -13,7 +13,7 @@ row per key and map task rather than one per scrape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import strip_ws, with_amounts
@@ -87,5 +87,31 @@ def statement_facts(cells: DataFrame) -> DataFrame:
     return latest_per_key(accepted_cells(cells))
 
 
+# A fact's cells are compared in stretches of this many arrival numbers, so no task has to sort more cells than that for one fact.
+STRETCH = 1 << 22
+
+
+def restatements(cells: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Every change of a reported figure, in order of arrival, with the value before and after.
+
+    Cells that were not accepted are passed over, and a replayed cell equals
+    its twin, so neither shows up as a change. A fact scraped very often is cut
+    into stretches of arrival numbers first: only the cells that begin a
+    stretch or differ from the one before are compared across stretches.
+    """
+    def changed(rows: DataFrame, *group) -> DataFrame:
+        earlier = Window.partitionBy(*FACT_KEY, *group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        compared = rows.withColumn("previous_value", F.last("value", ignorenulls=True).over(earlier))
+        return compared.filter(F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("previous_value")))
+
+    usable = accepted_cells(cells).withColumn("value", F.expr("CASE WHEN reason IS NULL THEN value END"))
+    runs = changed(usable, F.floor(F.col("seq") / stretch))
+    number = F.row_number().over(Window.partitionBy(*FACT_KEY).orderBy("seq"))
+    return (
+        changed(runs).filter("previous_value IS NOT NULL").withColumn("restatement", number)
+        .select(*FACT_KEY, "restatement", "previous_value", "value", "seq", F.col("updated_at").alias("restated_at"))
+    )
+
+
 def with_fiscal_year(facts: DataFrame) -> DataFrame:
     return facts.withColumn("fiscal_year", F.year(F.add_months("report_date", 9)).cast("int"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.amounts import AMOUNT, plain_amount
 from ledgerline.operators.companies import ticker_index
@@ -208,32 +209,119 @@ RPT_COLUMNS = [
 ]
 
 
-def related_party_transactions(facts: DataFrame, files: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per parsed filing and transaction number, amounts routed by context."""
-    parsed = parsed_facts(facts)
-    filer = parsed.groupBy("path").agg(
-        F.min_by("value", F.when(F.col("element") == "NameOfTheCompany", F.col("seq"))).alias("company_name"),
-        F.min_by("value", F.when(F.col("element") == "ScripCode", F.col("seq"))).alias("scrip_code"),
-    )
+def _transaction_values(parsed: DataFrame) -> DataFrame:
+    """Values of numbered transactions by ``field``: the element, or the amount that the context stands for."""
     context = F.col("context")
     field = (
         F.when(context.startswith("D_"), F.col("element"))
         .when(context.startswith("RelatedPartyTransaction_PY"), F.lit("AmountOfRelatedPartyTransaction_PreviousYear"))
         .otherwise(F.lit("AmountOfRelatedPartyTransaction_Outstanding"))
     )
-    numbered = parsed.filter(context.isNotNull()).select(
+    return parsed.filter(context.isNotNull()).select(
         "path", "seq", "value", field.alias("field"),
         F.nullif(F.regexp_extract(context, r"(\d+)$", 1), F.lit("")).try_cast("bigint").alias("transaction_id"),
     ).filter(F.col("transaction_id").isNotNull())
-    aggs = [F.max_by("value", F.when(F.col("field") == e, F.col("seq"))).alias(c) for e, c in RPT_TEXT + RPT_AMOUNTS]
-    wide = numbered.groupBy("path", "transaction_id").agg(*aggs)
-    for _, c in RPT_AMOUNTS:
-        wide = wide.withColumn(c, plain_amount(F.col(c)).cast(AMOUNT))
-    with_filer = wide.join(filer, "path", "left").withColumns(
-        {"company_name": F.coalesce("company_name", F.lit("Unknown")), "scrip_code": F.coalesce("scrip_code", F.lit("Unknown"))}
-    )
-    resolved = resolve_companies(files.select("path"), companies)
-    return with_filer.join(resolved, "path", "left").select(*RPT_COLUMNS)
+
+
+def _transaction_rows(values: DataFrame, text: list[tuple[str, str]], amounts: list[tuple[str, str]]) -> DataFrame:
+    """One row per filing and transaction number with the last value of each (field, column) asked for."""
+    aggs = [F.max_by("value", F.when(F.col("field") == e, F.col("seq"))).alias(c) for e, c in text + amounts]
+    wide = values.groupBy("path", "transaction_id").agg(*aggs)
+    return wide.withColumns({c: plain_amount(F.col(c)).cast(AMOUNT) for _, c in amounts})
+
+
+def _with_filer(rows: DataFrame, parsed: DataFrame, files: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the filer's ``company_name`` and ``scrip_code`` as filed, and its ``company_id``."""
+    filer = parsed.groupBy("path").agg(*[
+        F.coalesce(F.min_by("value", F.when(F.col("element") == element, F.col("seq"))), F.lit("Unknown")).alias(column)
+        for element, column in (("NameOfTheCompany", "company_name"), ("ScripCode", "scrip_code"))
+    ])
+    return rows.join(filer, "path", "left").join(resolve_companies(files.select("path"), companies), "path", "left")
+
+
+def related_party_transactions(facts: DataFrame, files: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per parsed filing and transaction number, amounts routed by context."""
+    parsed = parsed_facts(facts)
+    rows = _transaction_rows(_transaction_values(parsed), RPT_TEXT, RPT_AMOUNTS)
+    return _with_filer(rows, parsed, files, companies).select(*RPT_COLUMNS)
+
+
+# Columns of the long-lived transaction table, beside path, company_id and TransactionID. Amounts are numbers.
+RPT_TABLE_AMOUNTS = [
+    "AmountOfRelatedPartyTransactionDuringTheReportingPeriod",
+    "AmountOfRelatedPartyTransaction_Outstanding",
+    "AmountOfRelatedPartyTransaction_PreviousYear",
+    "ValueOfTheRelatedPartyTransactionAsApprovedByTheAuditCommittee",
+]
+RPT_TABLE_TEXT = [
+    "NameOfCounterParty",
+    "RelationshipOfTheCounterpartyWithTheListedEntityOrItsSubsidiary",
+    "TypeOfRelatedPartyTransaction",
+    "DetailsOfOtherRelatedPartyTransaction",
+    "RemarksOnApprovalByAuditCommittee",
+    "NameOfListedEntityOrSubsidiaryEnteringIntoTheTransaction",
+    "CompanyName",
+    "ScripCode",
+    "RelatedPartyTransactionExplanatory",
+    "NatureOfTheLoansOrInterCorporateDepositsOrAdvancesOrInvestments",
+    "IROfLoansOrInterCorporateDepositsOrAdvancesOrInvestments",
+    "TenureOfLoansOrInterCorporateDepositsOrAdvancesOrInvestments",
+    "TypeOfOfLoansOrICDOrAdvancesOrInvestmentsSecuredOrUnsecured",
+    "PurposeOfUtilisationOfTheUltimateRecipientOfFundsForEndusage",
+    "NatureOfFinancialIndebtedness",
+    "CostOfFinancialIndebtedness",
+    "TenureOfFinancialIndebtedness",
+    "PANOfListedEntityOrSubsidiaryEnteringIntoTheTransaction",
+    "PANOfCounterParty",
+]
+RPT_TABLE_SCHEMA = ", ".join([
+    "path string", "company_id bigint", "TransactionID bigint",
+    *(f"{c} {AMOUNT}" for c in RPT_TABLE_AMOUNTS), *(f"{c} string" for c in RPT_TABLE_TEXT),
+])
+
+# Filed elements whose column in the table has a shorter name.
+RPT_RENAMED = {
+    "InterestRateOfLoansOrInterCorporateDepositsOrAdvancesOrInvestments":
+        "IROfLoansOrInterCorporateDepositsOrAdvancesOrInvestments",
+    "TypeOfOfLoansOrInterCorporateDepositsOrAdvancesOrInvestmentsSecuredOrUnsecured":
+        "TypeOfOfLoansOrICDOrAdvancesOrInvestmentsSecuredOrUnsecured",
+    "PurposeForWhichTheFundsWillBeUtilisedByTheUltimateRecipientOfFundsForEndusage":
+        "PurposeOfUtilisationOfTheUltimateRecipientOfFundsForEndusage",
+}
+
+# Columns of the table that describe the filing, not the transaction.
+_RPT_FILING_COLUMNS = {"path": "path", "company_id": "company_id", "transaction_id": "TransactionID",
+                       "company_name": "CompanyName", "scrip_code": "ScripCode"}
+
+
+def conformed_transactions(facts: DataFrame, files: DataFrame, companies: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Related-party transactions in the columns of ``table``, and the filed elements it has no column for.
+
+    Elements are renamed where the table has another name for them; a column
+    of the table that no element fills is NULL. Decimal columns read plain
+    numbers only. The second result counts the values of each ``element`` left out.
+    """
+    parsed = parsed_facts(facts)
+    values = _transaction_values(parsed).replace(RPT_RENAMED, subset="field")
+    filled = [f for f in table.schema if f.name not in _RPT_FILING_COLUMNS.values()]
+    amounts = [(f.name, f.name) for f in filled if isinstance(f.dataType, DecimalType)]
+    text = [(f.name, f.name) for f in filled if not isinstance(f.dataType, DecimalType)]
+    rows = _with_filer(_transaction_rows(values, text, amounts), parsed, files, companies)
+    dropped = values.filter(~F.col("field").isin([f.name for f in filled])).groupBy(F.col("field").alias("element"))
+    return rows.withColumnsRenamed(_RPT_FILING_COLUMNS).select(*table.columns), dropped.agg(F.count("*").alias("n_values"))
+
+
+def transaction_columns(rows: DataFrame) -> DataFrame:
+    """Rows of the transaction table in long form: one row per transaction and column, NULLs included."""
+    cells = [
+        F.struct(
+            F.lit(c).alias("column_name"), "company_id",
+            (F.lit(None) if c in RPT_TABLE_AMOUNTS else F.col(c)).cast("string").alias("text_value"),
+            (F.col(c) if c in RPT_TABLE_AMOUNTS else F.lit(None)).cast(AMOUNT).alias("amount"),
+        )
+        for c in RPT_TABLE_AMOUNTS + RPT_TABLE_TEXT
+    ]
+    return rows.select("path", F.col("TransactionID").alias("transaction_id"), F.inline(F.array(*cells)))
 
 
 def brsr_datasets(facts: DataFrame) -> DataFrame:

@@ -10,6 +10,18 @@ from ledgerline.operators.ordering import ordinal
 SORT_KEYS = {"date": "opened_on", "value": "value", "category": "category"}
 
 
+def filtered_holdings(positions: DataFrame, search: str = "", asset_type: str = "All", status: str = "All") -> DataFrame:
+    """Positions whose name contains ``search`` literally, case ignored; ``All`` turns a filter off."""
+    rows = positions
+    if search:
+        rows = rows.filter(F.lower("name").contains(search.lower()))
+    if asset_type != "All":
+        rows = rows.filter(F.col("asset_type") == asset_type)
+    if status != "All":
+        rows = rows.filter(F.col("status") == status)
+    return rows
+
+
 def holdings_view(positions: DataFrame, search: str = "", asset_type: str = "All", status: str = "All",
                   sort_by: str = "date", descending: bool = True) -> DataFrame:
     """Literal case-insensitive name search, optional filters, stable sort with NULLs last.
@@ -19,13 +31,7 @@ def holdings_view(positions: DataFrame, search: str = "", asset_type: str = "All
     """
     if sort_by not in SORT_KEYS:
         raise ValueError(f"unknown sort key {sort_by!r}")
-    rows = positions
-    if search:
-        rows = rows.filter(F.lower("name").contains(search.lower()))
-    if asset_type != "All":
-        rows = rows.filter(F.col("asset_type") == asset_type)
-    if status != "All":
-        rows = rows.filter(F.col("status") == status)
+    rows = filtered_holdings(positions, search, asset_type, status)
     key = F.unix_date(SORT_KEYS[sort_by]).cast("double") if sort_by == "date" else F.col(SORT_KEYS[sort_by])
     if sort_by in ("date", "value"):
         lead = F.when(key.isNull(), F.lit(float("inf"))).otherwise(-key if descending else key)

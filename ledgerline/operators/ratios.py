@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import AMOUNT
@@ -345,3 +345,25 @@ def ratio_series(ratios: DataFrame, companies: DataFrame, names: list[str], firs
         "company_id", "ratio", F.concat_ws(" - ", "full_name", "ratio").alias("series_name"), "fiscal_year",
         F.col("value").cast(AMOUNT).alias("value"),
     )
+
+
+def peer_comparison(ratios: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every ratio of a known company beside its sector's median, its rank there and the number of peers.
+
+    The highest value of a fiscal year ranks 1, and equal values share a rank.
+    A group has at most one row per listed company, and the median is read off
+    the sorted rows, so a large sector spills to disk instead of filling memory.
+    """
+    peers = Window.partitionBy("sector", "fiscal_year", "ratio")
+    by_value = peers.orderBy(F.desc("value"))
+    place, n = F.col("_place"), F.col("n_peers")
+    middle = (place == F.floor((n + 1) / 2)) | (place == F.floor(n / 2) + 1)
+    return (
+        ratios.filter(F.col("value").isNotNull()).join(companies.select("company_id", "full_name", "sector"), "company_id")
+        .withColumns({
+            "sector_rank": F.rank().over(by_value), "_place": F.row_number().over(by_value),
+            "n_peers": F.count(F.lit(1)).over(peers).cast("int"),
+        })
+        .withColumn("sector_median", F.avg(F.when(middle, F.col("value"))).over(peers).cast("double"))
+        .select("company_id", "full_name", "sector", "fiscal_year", "ratio", "value", "sector_median", "sector_rank", "n_peers")
+    )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerline.operators import companies as comp_ops
 from ledgerline.operators import disclosures, portfolio, search
 from ledgerline.operators import ratios as ratio_ops
+from ledgerline.operators.exports import export_holdings_csv
 from ledgerline.plans.market import prices
 from ledgerline.plans.statements import facts
+from ledgerline.session import job_dir
 from ledgerline.sources.tables import read_table
 
 
@@ -86,6 +88,12 @@ def holdings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.holdings_view(positions(spark, tables_dir), "steel", "Equity", "All", "value", True)
 
 
+def holdings_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active equity holdings as one CSV file per portfolio."""
+    holdings = portfolio.filtered_holdings(positions(spark, tables_dir), "", "Equity", "Active")
+    return export_holdings_csv(holdings, job_dir(spark, "holdings_csv"))
+
+
 def allocation_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.allocation_shares(positions(spark, tables_dir))
 

@@ -13,16 +13,25 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.parse_lines(read_table(spark, tables_dir, "doc_lines", ["export_file", "line_no", "line"]))
 
 
-def write_document_store(parsed_lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the merged documents, earnings calls and quarantined lines; return their paths."""
+def write_document_store(parsed_lines: DataFrame, out_dir: str, store: DataFrame | None = None) -> dict[str, str]:
+    """Write the merged documents, earnings calls and quarantined lines; return their paths.
+
+    With ``store``, the documents of an earlier run, the lines are merged into
+    it, and the merged documents say where each category came from. The lines
+    are parsed once and stored, as all three tables are made from them.
+    """
     paths = {
+        "lines": f"{out_dir}/parsed_lines",
         "documents": f"{out_dir}/classified_documents",
         "calls": f"{out_dir}/earnings_calls",
         "quarantine": f"{out_dir}/quarantine",
     }
-    ops.merged_documents(parsed_lines).write.mode("errorifexists").parquet(paths["documents"])
-    ops.earnings_calls(parsed_lines).write.mode("errorifexists").parquet(paths["calls"])
-    ops.quarantined_lines(parsed_lines).write.mode("errorifexists").parquet(paths["quarantine"])
+    parsed_lines.write.mode("errorifexists").parquet(paths["lines"])
+    lines = parsed_lines.sparkSession.read.parquet(paths["lines"])
+    documents = ops.merged_documents(lines) if store is None else ops.merged_into_store(store, lines)
+    documents.write.mode("errorifexists").parquet(paths["documents"])
+    ops.earnings_calls(lines).write.mode("errorifexists").parquet(paths["calls"])
+    ops.quarantined_lines(lines).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 
 
@@ -31,6 +40,15 @@ def document_store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["documents"])
 
 
+def document_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the lines with odd numbers, then merge those with even numbers into that store."""
+    lines = ops.with_compact_dates(parsed(spark, tables_dir))
+    first = write_document_store(lines.where("line_no % 2 = 1"), job_dir(spark, "document_store"))
+    store = spark.read.parquet(first["documents"])
+    merged = write_document_store(lines.where("line_no % 2 = 0"), job_dir(spark, "document_store"), store)
+    return spark.read.parquet(merged["documents"]).select(*ops.DOC_KEY, "category", "value", "origin")
+
+
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ticker, June 2024."""
     return ops.classified_documents(ops.merged_documents(parsed(spark, tables_dir)), None, "202406")

@@ -175,6 +175,26 @@ def related_party_filing_load(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{store}/related_party_transactions").select(*ops.RPT_COLUMNS)
 
 
+def append_transactions(spark: SparkSession, files: DataFrame, company_table: DataFrame, table_dir: str, report_dir: str) -> None:
+    """Append the files' related-party transactions to the stored table, in the columns that it has.
+
+    Elements without a column are counted in a table written to ``report_dir``.
+    """
+    facts = flattened(spark, files, "related_party_facts")
+    rows, dropped = ops.conformed_transactions(facts, files, company_table, spark.read.parquet(table_dir))
+    dropped.write.parquet(report_dir)
+    rows.write.mode("append").parquet(table_dir)
+
+
+def related_party_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append all related-party filings to a new transaction table; return its rows column by column."""
+    store = job_dir(spark, "related_party_table")
+    spark.createDataFrame([], ops.RPT_TABLE_SCHEMA).write.parquet(f"{store}/transactions")
+    files = filings_of_kind(filings(spark, tables_dir), "rpt")
+    append_transactions(spark, files, companies(spark, tables_dir), f"{store}/transactions", f"{store}/dropped_elements")
+    return ops.transaction_columns(spark.read.parquet(f"{store}/transactions"))
+
+
 def related_party_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded transactions of resolved companies with name and per-company ordinal."""
     files = filings_of_kind(filings(spark, tables_dir), "rpt")

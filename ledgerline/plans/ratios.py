@@ -58,6 +58,11 @@ def series_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratios.series_matrix(ratio_table(spark, tables_dir), MATRIX_METRICS)
 
 
+def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's ratios beside those of its sector."""
+    return ratios.peer_comparison(all_ratios(spark, tables_dir), companies(spark, tables_dir))
+
+
 def nest_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company in ascending id order, then the unknown id 1, each with its ratio rows."""
     comp = companies(spark, tables_dir)

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleaning, statements
-from ledgerline.operators.facts import FACT_COLUMNS, latest_per_key, parse_cells, rejects_of, statement_facts
+from ledgerline.operators.facts import FACT_COLUMNS, latest_per_key, parse_cells, rejects_of, restatements, statement_facts
 from ledgerline.session import job_dir
 from ledgerline.sources.tables import read_table, spread
 
@@ -51,6 +51,11 @@ def statement_facts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
+def fact_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every reported figure changed from scrape to scrape."""
+    return restatements(cells(spark, tables_dir))
+
+
 def clean_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_amounts(read_table(spark, tables_dir, "statement_cells", ["seq", "value_text"]))
 
@@ -106,8 +111,8 @@ def statement_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_statement_csv(facts(spark, tables_dir), out)
 
 
-# Reference SQL (DuckDB dialect): the current fact table straight from the cells.
-CURRENT_FACTS_SQL = r"""
+# Reference SQL (DuckDB dialect): the typed cells, as the first part of the statements below.
+TYPED_CELLS_SQL = r"""
 WITH c AS (
   SELECT seq, company_id, statement, period_label, value_text, scraped_at,
          lower(regexp_replace(parameter, '^\s+|\s+$', '', 'g')) AS parameter,
@@ -137,9 +142,26 @@ v AS (
       ELSE TRY_CAST(signed AS DECIMAL(38, 12)) END AS DECIMAL(28, 6)) AS value
   FROM s
 )
+"""
+
+# The current fact table straight from the cells.
+CURRENT_FACTS_SQL = TYPED_CELLS_SQL + """
 SELECT company_id, statement, report_date, parameter,
        arg_max(value, seq) AS value, arg_max(scraped_at, seq) AS updated_at, max(seq) AS seq
 FROM v
 WHERE report_date IS NOT NULL AND value IS NOT NULL
 GROUP BY company_id, statement, report_date, parameter
 """
+
+# Every change of a fact's value, in order of arrival.
+FACT_RESTATEMENTS_SQL = TYPED_CELLS_SQL + """
+, a AS (SELECT DISTINCT * FROM v WHERE report_date IS NOT NULL AND value IS NOT NULL),
+p AS (
+  SELECT *, lag(value) OVER (PARTITION BY company_id, statement, report_date, parameter ORDER BY seq) AS previous_value
+  FROM a
+)
+SELECT company_id, statement, report_date, parameter,
+       CAST(row_number() OVER (PARTITION BY company_id, statement, report_date, parameter ORDER BY seq) AS INTEGER) AS restatement,
+       previous_value, value, seq, scraped_at AS restated_at
+FROM p WHERE value <> previous_value
+"""

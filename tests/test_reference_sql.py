@@ -14,6 +14,7 @@ from ledgerline.plans import companies, market, statements
 
 CASES = [
     ("statement_facts", statements.facts, statements.CURRENT_FACTS_SQL),
+    ("fact_restatements", statements.fact_restatements, statements.FACT_RESTATEMENTS_SQL),
     ("latest_trading_date", market.latest_trading_date, market.LATEST_TRADING_DATE_SQL),
     ("deduplicated_quotes", lambda s, d: market.deduped(s, d), market.DEDUPLICATED_QUOTES_SQL),
     ("trailing_period", market.trailing_period, market.TRAILING_YEAR_SQL),
