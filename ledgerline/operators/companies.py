@@ -53,7 +53,7 @@ def register_companies(companies: DataFrame, tickers: DataFrame) -> DataFrame:
     known = requested.join(index, "ticker", "inner").select("ticker", "company_id", F.lit(False).alias("is_new"))
     new = requested.join(index, "ticker", "left_anti")
     top = companies.agg(F.coalesce(F.max("company_id"), F.lit(0)).alias("_top")).withColumn("_one", F.lit(1))
-    ranked = ordinal(new, [], [F.col("ticker").cast("binary")], "_rank").withColumn("_one", F.lit(1))
+    ranked = ordinal(new, [], ["ticker"], "_rank").withColumn("_one", F.lit(1))
     fresh = ranked.join(F.broadcast(top), "_one").select(
         "ticker", (F.col("_top") + F.col("_rank")).cast("bigint").alias("company_id"), F.lit(True).alias("is_new")
     )

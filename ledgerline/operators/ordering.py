@@ -2,59 +2,44 @@
 
 ``row_number().over(Window.partitionBy(g).orderBy(k))`` sorts every row of a
 group inside a single task, so one company holding a third of a table would
-hold a third of the job. Here each group is first cut into value ranges of the
-leading order key (boundaries from ``percentile_approx``, a partial aggregate),
-rows are numbered inside (group, range), and each range is shifted by the
-number of rows in the ranges before it. The per-range counts are a small table
-(groups x ranges), so the final join is cheap and the heavy work is spread over
-``groups x ranges`` window partitions.
+hold a third of the job. Here all rows are sorted by group and order key over
+the whole cluster, with ranges that Spark samples from the data. A row's place
+within its task is then known, and what is left to add is how many rows of its
+group lie in earlier tasks: a table with one row per group and task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampType
 
-RANGES = 64
+from ledgerline.session import job_dir
 
 
-def _is_rankable(df: DataFrame, col: Column) -> bool:
-    dtype = df.select(col.alias("_k")).schema["_k"].dataType
-    return isinstance(dtype, (NumericType, DateType, TimestampType))
-
-
-def ordinal(df: DataFrame, partition_cols: list, order_cols: list, name: str = "ordinal", ranges: int = RANGES) -> DataFrame:
+def ordinal(df: DataFrame, partition_cols: list[str | Column], order_cols: list[str | Column], name: str = "ordinal",
+            ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ``order_cols`` order.
 
-    ``partition_cols`` may be empty (one global numbering). The order columns
-    should make rows unique within a group; the leading one decides the ranges.
+    ``partition_cols`` may be empty (one global numbering), and nulls form a
+    group of their own. The order columns may be of any sortable type and should
+    make rows unique within a group. The sorted rows are written to the shared
+    folder once, so the input is not computed again and lost executors do not
+    change the numbering. ``ranges`` fixes the number of tasks.
     """
-    parts = [F.col(c) if isinstance(c, str) else c for c in partition_cols]
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    group_names = [f"_g{i}" for i in range(len(parts))] or ["_g0"]
-    group_exprs = [p.alias(n) for p, n in zip(parts, group_names)] or [F.lit(0).alias("_g0")]
-    lead = orders[0]
-    # Positions in a date order are ranged by day number; a date has no cast to a number.
-    if _is_rankable(df, lead) and isinstance(df.select(lead.alias("_k")).schema["_k"].dataType, DateType):
-        lead = F.unix_date(lead)
-    base = df.select("*", *group_exprs, lead.alias("_k"))
-
-    if not _is_rankable(df, orders[0]):
-        window = Window.partitionBy(*group_names).orderBy(*orders)
-        return base.withColumn(name, F.row_number().over(window).cast("int")).drop(*group_names, "_k")
-
-    # The cut points as one array literal (one expression to build, not one per point).
-    probs = F.expr("array(" + ", ".join(f"CAST({i / ranges!r} AS DOUBLE)" for i in range(1, ranges)) + ")")
-    key = F.col("_k").cast("double")
-    bounds = base.groupBy(*group_names).agg(F.percentile_approx(key, probs, 1000).alias("_bounds"))
-    chunked = base.join(bounds, group_names, "inner").withColumn(
-        "_chunk", F.size(F.filter("_bounds", lambda b: b < F.col("_k").cast("double")))
-    ).drop("_bounds")
-    counts = chunked.groupBy(*group_names, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_names).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_names, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(*group_names, "_chunk").orderBy(*orders)
-    numbered = chunked.join(offsets, [*group_names, "_chunk"], "inner")
-    position = (F.col("_offset") + F.row_number().over(inner)).cast("int")
-    return numbered.withColumn(name, position).drop(*group_names, "_k", "_chunk", "_offset")
+    groups = [f"_g{i}" for i in range(len(partition_cols))]
+    keys = [(F.col(c) if isinstance(c, str) else c).alias(g) for c, g in zip(partition_cols, groups)]
+    order = [*groups, *order_cols]
+    path = job_dir(df.sparkSession, "numbering")
+    in_order = df.select("*", *keys).repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order)
+    # This id holds the task in its upper bits and counts rows within the task in the lower 33.
+    in_order.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_task", F.shiftright("_at", 33))
+
+    runs = rows.groupBy(*groups, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        *[F.col(c).alias(f"{c}_run") for c in [*groups, "_task"]],
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    same_run = [F.col(c).eqNullSafe(F.col(f"{c}_run")) for c in groups] + [F.col("_task") == F.col("_task_run")]
+    return rows.join(runs, same_run).select(*df.columns, (F.col("_at") + F.col("_shift")).cast("int").alias(name))

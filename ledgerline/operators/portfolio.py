@@ -26,18 +26,14 @@ def holdings_view(positions: DataFrame, search: str = "", asset_type: str = "All
                   sort_by: str = "date", descending: bool = True) -> DataFrame:
     """Literal case-insensitive name search, optional filters, stable sort with NULLs last.
 
-    ``rank`` is a global position; it is computed with range-chunked numbering
-    so the sort is spread over many tasks.
+    ``rank`` is a global position; it is computed with :func:`ordinal`, so the
+    sort is spread over many tasks.
     """
     if sort_by not in SORT_KEYS:
         raise ValueError(f"unknown sort key {sort_by!r}")
     rows = filtered_holdings(positions, search, asset_type, status)
-    key = F.unix_date(SORT_KEYS[sort_by]).cast("double") if sort_by == "date" else F.col(SORT_KEYS[sort_by])
-    if sort_by in ("date", "value"):
-        lead = F.when(key.isNull(), F.lit(float("inf"))).otherwise(-key if descending else key)
-        order = [lead, F.col("seq")]
-    else:
-        order = [key.desc_nulls_last() if descending else key.asc_nulls_last(), F.col("seq")]
+    key = F.col(SORT_KEYS[sort_by])
+    order = [key.desc_nulls_last() if descending else key.asc_nulls_last(), F.col("seq")]
     ranked = ordinal(rows, [], order, "rank")
     return ranked.select("rank", "portfolio_id", "seq", "name", "category", "value", "status")
 

@@ -69,9 +69,3 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new folder for one run of one job under the shared folder."""
     run = run_id or uuid.uuid4().hex[:12]
     return f"{shared_dir(spark).rstrip('/')}/ledgerline/{job}/{run}"
-
-
-def cut_lineage(df):
-    """Materialise a DataFrame reliably (survives executor loss) to end a long lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

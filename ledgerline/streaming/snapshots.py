@@ -1,57 +1,75 @@
-"""A table kept as complete snapshot versions, one per streaming micro-batch.
-
-``foreachBatch`` merges each batch into the newest version written by an
-earlier batch and writes the result as ``v<batch id>``. The stream's
-checkpoint decides which batch ids run; a batch that is re-run after a crash
-reads the same predecessor and rewrites the same version, so nothing is lost
-or applied twice. Readers take the newest version that finished writing
-(it has a ``_SUCCESS`` marker).
+"""A table kept in buckets, of which a streaming micro-batch rewrites only those it touches.
+
+``foreachBatch`` merges each batch with the current rows of the buckets its keys
+fall in, and writes these buckets to a new folder. A manifest per batch then
+lists the folder of every bucket. Readers follow the newest complete manifest
+(it has a ``_SUCCESS`` marker), so they never see half a batch. A batch that is
+run again after a crash starts from the same predecessor, or is skipped if its
+manifest is complete, so nothing is lost or applied twice.
+
+Nothing is overwritten or removed. Folders that no recent manifest names can be
+deleted once their readers are done.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.paths import exists, list_dirs
 
-_PREFIX = "v"
-
-
-def _version_name(batch_id: int) -> str:
-    return f"{_PREFIX}{batch_id:012d}"
+# Fixed for the life of a table.
+BUCKETS = 64
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    done = []
-    for name in list_dirs(spark, table_dir):
-        if name.startswith(_PREFIX) and name[1:].isdigit() and exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            done.append(int(name[1:]))
-    return sorted(done)
+def _manifests(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Path of each batch's complete manifest."""
+    found = {}
+    for name in list_dirs(spark, f"{table_dir}/manifests"):
+        if exists(spark, f"{table_dir}/manifests/{name}/_SUCCESS"):
+            found[int(name.split("-")[0])] = f"{table_dir}/manifests/{name}"
+    return found
 
 
-def latest(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """Path of the newest complete version (older than ``before`` if given)."""
-    ids = [v for v in versions(spark, table_dir) if before is None or v < before]
-    return f"{table_dir}/{_version_name(ids[-1])}" if ids else None
+def _folders(spark: SparkSession, manifest: str | None) -> dict[int, str]:
+    """The folder of each bucket that has rows, at most ``BUCKETS`` entries."""
+    if manifest is None:
+        return {}
+    return dict(spark.read.schema("bucket int, folder string").parquet(manifest).collect())
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    path = latest(spark, table_dir)
-    if path is None:
+    """The table after the last complete batch."""
+    manifests = _manifests(spark, table_dir)
+    folders = _folders(spark, manifests[max(manifests)] if manifests else None)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(*(f"{table_dir}/{folder}" for folder in folders.values()))
 
 
 def merge_into(batch: DataFrame, batch_id: int, table_dir: str, schema: str,
-               merge: Callable[[DataFrame], DataFrame]) -> str:
-    """Write ``merge(previous version ∪ batch)`` as the version of this batch id."""
+               merge: Callable[[DataFrame], DataFrame], key: str = "company_id") -> None:
+    """Make the table ``merge(table ∪ batch)``; ``merge`` must treat rows of different ``key`` apart."""
     spark = batch.sparkSession
-    previous = latest(spark, table_dir, before=batch_id)
+    manifests = _manifests(spark, table_dir)
+    if batch_id in manifests:
+        return
+    folders = _folders(spark, manifests[max(manifests)] if manifests else None)
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
+    touched = [row["bucket"] for row in batch.select(bucket).distinct().collect()]
+    current = [f"{table_dir}/{folders[b]}" for b in touched if b in folders]
     rows = batch
-    if previous is not None:
-        rows = spark.read.schema(schema).parquet(previous).unionByName(batch, allowMissingColumns=True)
-    out = f"{table_dir}/{_version_name(batch_id)}"
-    merge(rows).write.mode("overwrite").parquet(out)
-    return out
+    if current:
+        rows = spark.read.schema(schema).parquet(*current).unionByName(batch, allowMissingColumns=True)
+    attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    # Rebalancing puts a bucket into one file, or into several if it is large.
+    merged = merge(rows).select("*", bucket).hint("rebalance", F.col("bucket"))
+    merged.write.partitionBy("bucket").parquet(f"{table_dir}/buckets/{attempt}")
+    for name in list_dirs(spark, f"{table_dir}/buckets/{attempt}"):
+        if name.startswith("bucket="):
+            folders[int(name.removeprefix("bucket="))] = f"buckets/{attempt}/{name}"
+    manifest = spark.createDataFrame(list(folders.items()), "bucket int, folder string")
+    manifest.coalesce(1).write.parquet(f"{table_dir}/manifests/{attempt}")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators.facts import statement_facts
 from ledgerline.operators.market import dedup_quotes
-from ledgerline.streaming import jobs
+from ledgerline.streaming import jobs, snapshots
 
 T0 = dt.datetime(2024, 4, 1, 10, 0, 0)
 
@@ -74,3 +77,40 @@ def test_quotes_stream_matches_batch(spark):
     assert got == want
     values = {(r.company_id, r.trade_date): r.value for r in got}
     assert values[(1, day)] == 11.0 and values[(2, day)] == 5.0
+
+
+def _latest_per_key(rows):
+    return rows.groupBy("company_id").agg(F.max("value").alias("value"))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    table, schema = tempfile.mkdtemp(prefix="buckets-"), "company_id long, value long"
+
+    def merge(batch_id, rows):
+        snapshots.merge_into(spark.createDataFrame(rows, schema), batch_id, table, schema, _latest_per_key)
+        return dict(snapshots.read_latest(spark, table, schema).collect())
+
+    assert snapshots.read_latest(spark, table, schema).count() == 0
+    first = {i: 1 for i in range(200)}
+    assert merge(0, list(first.items())) == first
+    assert merge(1, [(5, 9), (1000, 3)]) == {**first, 5: 9, 1000: 3}
+    rewritten = [d for d in os.listdir(f"{table}/buckets") if d.startswith(f"{1:012d}-")]
+    assert len(rewritten) == 1
+    assert 1 <= sum(n.startswith("bucket=") for n in os.listdir(f"{table}/buckets/{rewritten[0]}")) <= 2
+    # A batch that was already applied changes nothing when it is run again.
+    assert merge(1, [(5, 50)]) == {**first, 5: 9, 1000: 3}
+
+
+def test_a_batch_that_stopped_before_its_manifest_is_applied_once(spark):
+    table, schema = tempfile.mkdtemp(prefix="buckets-"), "company_id long, value long"
+
+    def total(rows):
+        return rows.groupBy("company_id").agg(F.sum("value").alias("value"))
+
+    snapshots.merge_into(spark.createDataFrame([(1, 1)], schema), 0, table, schema, total)
+    # What an interrupted batch leaves behind: bucket files that no manifest names.
+    spark.createDataFrame([(1, 100)], schema).write.parquet(f"{table}/buckets/{1:012d}-stopped/bucket=0")
+    os.makedirs(f"{table}/manifests/{1:012d}-stopped")
+    assert snapshots.read_latest(spark, table, schema).collect() == [(1, 1)]
+    snapshots.merge_into(spark.createDataFrame([(1, 10)], schema), 1, table, schema, total)
+    assert snapshots.read_latest(spark, table, schema).collect() == [(1, 11)]

@@ -137,3 +137,16 @@ def test_ordinal_matches_row_number(spark):
     mine = {(r.g, r.k): r.ordinal for r in ordinal(df, ["g"], ["k"], ranges=8).collect()}
     plain = {(r.g, r.k): r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("k"))).collect()}
     assert mine == plain
+
+
+def test_ordinal_splits_text_keys_equal_leading_keys_and_null_groups(spark):
+    rows = [(g, "same" if k % 3 else f"path {k:04d}", k) for g in ("a", None) for k in range(400)]
+    df = spark.createDataFrame(rows, "g string, path string, k long")
+    window = Window.partitionBy("g").orderBy(F.desc("path"), "k")
+    plain = {(r.g, r.k): r.rn for r in df.withColumn("rn", F.row_number().over(window)).collect()}
+    for ranges in (None, 7):
+        numbered = ordinal(df, ["g"], [F.desc("path"), "k"], ranges=ranges)
+        assert numbered.columns == ["g", "path", "k", "ordinal"]
+        assert {(r.g, r.k): r.ordinal for r in numbered.collect()} == plain
+    assert sorted(r.n for r in ordinal(df, [], ["path", "k", "g"], "n").collect()) == list(range(1, 801))
+    assert ordinal(df.limit(0), ["g"], ["k"]).count() == 0
