@@ -3,7 +3,9 @@
 Each source gets a word target from its weight. Its repetition rate is the
 target over its size; a document appears ``floor(rate)`` times, plus once more
 with a probability equal to the rate's fraction. That draw is a hash of the
-document id and a seed, so a rerun emits the same corpus.
+document id and a seed, so a rerun emits the same corpus. Each source tries
+several seeds and takes the one whose words come closest to its target, as one
+draw alone can miss the target of a source with few or very uneven documents.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from ledgerline.sources.tables import read_table
 
 # Runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Seeds each source tries.
+DRAWS = 64
 
 
 def word_count(text: str) -> Column:
@@ -61,6 +65,48 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
+def _extra(seed: int) -> Column:
+    """Whether a document gets one copy more than the whole part of its source's rate."""
+    return unit_draw("doc_id", "draw", seed=seed) < F.col("rate") - F.floor("rate")
+
+
+def source_rates(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+                 seed: int = 17) -> DataFrame:
+    """:func:`source_targets` with the ``draw`` of each source that comes closest to its target.
+
+    ``sizes`` holds ``doc_id``, ``source`` and ``size``. The words of every draw
+    are summed up in one aggregation by source and draw, which combines rows
+    before the shuffle, so a source with most of the documents costs a few rows
+    per task.
+    """
+    targets = stored(source_targets(sizes.select("source", "size"), weights, share, most), "mixing_targets")
+    known = [F.col(c).alias(f"known_{c}") if c == "source" else F.col(c) for c in targets.columns]
+    missed = F.abs(F.col("extra") - (F.col("rate") - F.floor("rate")) * F.col("source_size"))
+    return stored(
+        sizes.select("doc_id", "source", "size")
+        .join(targets.select(*known), F.col("source").eqNullSafe(F.col("known_source")))
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1))))
+        .groupBy(*targets.columns, "draw").agg(F.sum(F.when(_extra(seed), F.col("size")).otherwise(0)).alias("extra"))
+        .groupBy(*targets.columns).agg(F.min(F.struct(missed.alias("missed"), "draw"))["draw"].alias("draw")),
+        "mixing_rates",
+    )
+
+
+def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` with ``source_size``, ``target``, ``rate`` and ``copies``, which replace columns of those names.
+
+    ``rates`` comes from :func:`source_rates` with the same ``seed``.
+    """
+    added = ["source_size", "target", "rate", "copies"]
+    docs = docs.drop(*added)
+    drawn = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    return (
+        drawn.join(rates.withColumnRenamed("source", "known_source"), F.col("source").eqNullSafe(F.col("known_source")), "left")
+        .withColumn("copies", (F.floor("rate") + _extra(seed).cast("int")).cast("int"))
+        .select("row.*", *added)
+    )
+
+
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
           seed: int = 17) -> DataFrame:
     """Every document with the number of ``copies`` the mix takes of it.
@@ -71,17 +117,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
     Null ids share one draw too, and null sources form one source. An empty
     table gives an empty mix.
     """
-    added = ["source_size", "target", "rate", "copies"]
-    docs = docs.drop(*added)
-    targets = stored(source_targets(docs.select("source", "size"), weights, share, most), "mixing_targets")
-    targets = targets.withColumnRenamed("source", "target_source")
-    whole = F.floor("rate")
-    extra = unit_draw("doc_id", seed=seed) < F.col("rate") - whole
-    return (
-        docs.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
-        .withColumn("copies", (whole + extra.cast("int")).cast("int"))
-        .select(*docs.columns, *added)
-    )
+    return with_copies(docs, source_rates(docs, weights, share, most, seed), seed)
 
 
 def emitted(mix: DataFrame) -> DataFrame:
@@ -91,7 +127,8 @@ def emitted(mix: DataFrame) -> DataFrame:
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """Documents with ``text``, mixed and emitted, with their own columns and ``copy``."""
-    return emitted(mixed(docs.withColumn("size", word_count("text")))).select(*docs.columns, "copy")
+    sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "mixing_sizes")
+    return emitted(with_copies(docs, source_rates(sizes))).select(*docs.columns, "copy")
 
 
 def mixed_documents(spark, tables_dir: str) -> DataFrame:

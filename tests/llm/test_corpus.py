@@ -49,6 +49,16 @@ def test_mix_repeats_whole_documents_and_reruns_agree(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_sources_with_few_uneven_documents_meet_their_targets(spark):
+    draw = random.Random(3)
+    rows = [(i, "abc"[i % 3], int(10 ** draw.uniform(1, 3.5)), i) for i in range(150)]
+    mix = mixing.mixed(spark.createDataFrame(rows, "doc_id long, source string, size long, draw int")).collect()
+    assert sorted((r["doc_id"], r["draw"]) for r in mix) == [(i, i) for i in range(150)]
+    for source in "abc":
+        own = [r for r in mix if r["source"] == source]
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.02)
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (302, 301), (301, 302)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
