@@ -35,6 +35,9 @@ _SENSITIVE = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# The parts of a string between equals signs, as in NAME=value; those at its end are padding.
+_PART = re.compile(r"[^=]+(?:=+\Z)?")
+_SHORTEST = 20
 _AROUND = 200
 _NEAR = 40
 
@@ -64,7 +67,8 @@ def found(text: str | None, compressor: zstandard.ZstdCompressor, novelty: float
     """(start, kind, end) of every secret, in order; kinds are positions in ``KINDS``, ends are exclusive.
 
     Matches of one pattern do not overlap. A novel string is reported only if
-    no pattern's span touches it. A null text has no secrets.
+    no pattern's span touches it. In ``NAME=value`` the name is context, and
+    only the value is measured. A null text has no secrets.
     """
     text = text or ""
     lower = text.lower()
@@ -74,16 +78,33 @@ def found(text: str | None, compressor: zstandard.ZstdCompressor, novelty: float
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans.sort()
+
+    def is_novel(context: int, start: int, end: int) -> bool:
+        string = text[start:end]
+        return bool(
+            len(string) >= _SHORTEST and re.search("[0-9]", string) and re.search("[A-Za-z]", string)
+            and _SENSITIVE.search(text, max(0, context), start) and _novelty(text, start, end, compressor) >= novelty
+        )
+
     novel, ahead, covered = [], 0, 0
     for match in _STRING.finditer(text):
-        start, end = match.span()
-        while ahead < len(spans) and spans[ahead][0] < end:
-            covered = max(covered, spans[ahead][2])
-            ahead += 1
-        if covered > start or not re.search("[0-9]", match[0]) or not re.search("[A-Za-z]", match[0]):
-            continue
-        if _SENSITIVE.search(text, max(0, start - _NEAR), start) and _novelty(text, start, end, compressor) >= novelty:
-            novel.append((start, 3, end))
+        first, last = match.span()
+        name, reported, touched = first, False, False
+        for part in _PART.finditer(text, first, last):
+            start, end = part.span()
+            while ahead < len(spans) and spans[ahead][0] < end:
+                covered = max(covered, spans[ahead][2])
+                ahead += 1
+            if covered > start:
+                touched = True
+            # What follows a novel part belongs to the same value.
+            elif reported or is_novel(min(name, start - _NEAR), start, end):
+                novel.append((start, 3, end))
+                reported = True
+            name = start
+        # A key may itself hold equals signs.
+        if not reported and not touched and "=" in match[0].rstrip("=") and is_novel(first - _NEAR, first, last):
+            novel.append((first, 3, last))
     return sorted(spans + novel)
 
 

@@ -47,6 +47,21 @@ def test_secrets_by_form_and_by_novelty(spark):
     assert clean[0] == "é [x]; Secret:'abc'" and clean[3] == "the session key is [x] today" and clean[5] is None
 
 
+def test_novel_values_are_found_with_and_without_spaces_around_equals():
+    # All keys are made up for this test.
+    key = "q7Zt9KpX2mVb4LrW8sNdH3cYfJ6gTeRa5uQwBx1M"
+    compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+        credentials.IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    for name in ("AWS_SECRET_ACCESS_KEY", "PRIVATE_KEY", "export PRIVATE_KEY"):
+        for equals in ("=", " = ", '="'):
+            for value in (key, key[:20], key[:22] + "=="):
+                start = len(name + equals)
+                want = [(start, 3, start + len(value))] if equals == "=" or len(name) < 40 else []
+                assert credentials.found(f"{name}{equals}{value}\n", compressor) == want
+    assert credentials.found("PRIVATE_KEY=getElementByIdgetElementByIdgetElementById1", compressor) == []
+    assert credentials.found(f"the key is {key[:12]}={key[12:24]}", compressor) == [(11, 3, 36)]
+
+
 def test_overlapping_spans_are_redacted_as_one():
     assert credentials.redacted("ab token=12345678 cd", [(3, 0, 17), (9, 2, 17)], "*") == "ab * cd"
     assert credentials.found(None, zstandard.ZstdCompressor()) == []
