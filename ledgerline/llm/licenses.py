@@ -1,9 +1,8 @@
 """Licence notices in text, found by ordered signature rules.
 
-A text is first reduced to lower-case words with single spaces. Texts without
-any licence keyword are done there. For the others, each rule whose own keyword
-is present is tried in order, the most specific rules first. What a rule
-matches is masked, so a later rule cannot report the same words, or words inside
+A text is first reduced to lower-case words with single spaces. Each rule whose
+own keyword is present there is tried in order, the most specific rules first;
+a rule cannot match without its keyword. What a rule matches is masked, so a later rule cannot report the same words, or words inside
 them, again: "GNU Lesser General Public License" is not also the GPL.
 """
 
@@ -21,16 +20,12 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# A text without any of these holds no notice. The last stands for "CC" tags.
-ANY_KEYWORD = ["licen", "spdx", "copyright", "copyleft", "commons", "domain", "rights", "proprietary", "gnu"]
-ANY_TAG = r"(?i)cc0|cc[^a-z0-9]+by"
-
-# Licences by label: a keyword that every notice of it holds, its names as a regular expression over
+# Licences by label: a keyword that every notice of it holds (with spaces if it is also part of common words), its names as a regular expression over
 # words, its SPDX identifiers as words, and the words of its usual address.
 LICENSES = [
     ("agpl-3", "affero", "(?:gnu )?affero general public licen[sc]e(?: version)?(?: v?3(?: 0)?)?", "agpl 3 0", "gnu org licenses agpl 3 0"),
     ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version)? v?2 1", "lgpl 2 1", "gnu org licenses (?:old licenses )?lgpl 2 1"),
-    ("lgpl-2", "library", "(?:gnu )?library general public licen[sc]e(?: version)?(?: v?2(?: 0)?)?", "lgpl 2 0", "gnu org licenses old licenses lgpl 2 0"),
+    ("lgpl-2", "library general", "(?:gnu )?library general public licen[sc]e(?: version)?(?: v?2(?: 0)?)?", "lgpl 2 0", "gnu org licenses old licenses lgpl 2 0"),
     ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version)? v?3(?: 0)?", "lgpl 3 0", "gnu org licenses lgpl 3 0"),
     ("gpl-1", "general public", "(?:gnu )?general public licen[sc]e(?: version)? v?1(?: 0)?", "gpl 1 0", "gnu org licenses old licenses gpl 1 0"),
     ("gpl-2", "general public", "(?:gnu )?general public licen[sc]e(?: version)? v?2(?: 0)?", "gpl 2 0", "gnu org licenses (?:old licenses )?gpl 2 0"),
@@ -39,13 +34,13 @@ LICENSES = [
     ("apache-2", "apache", "apache(?: software)? licen[sc]e(?: version)? v?2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
     ("apache-1.1", "apache", "apache(?: software)? licen[sc]e(?: version)? v?1 1", "apache 1 1", "apache org licenses license 1 1"),
     ("apache-1", "apache", "apache(?: software)? licen[sc]e(?: version)? v?1(?: 0)?", "apache 1 0", "apache org licenses license 1 0"),
-    ("mit-0", "mit", "mit no attribution(?: licen[sc]e)?", "mit 0", "opensource org licenses mit 0"),
-    ("mit", "mit", "mit licen[sc]e", "mit", "opensource org licenses mit"),
+    ("mit-0", "mit no attribution", "mit no attribution(?: licen[sc]e)?", "mit 0", "opensource org licenses mit 0"),
+    ("mit", " mit licen", "mit licen[sc]e", "mit", "opensource org licenses mit"),
     ("bsd-4", "bsd", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[sc]e)?", "bsd 4 clause", "directory fsf org wiki license bsd 4clause"),
     ("bsd-3", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)(?: licen[sc]e)?", "bsd 3 clause", "opensource org licenses bsd 3 clause"),
     ("bsd-2", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?", "bsd 2 clause", "opensource org licenses bsd 2 clause"),
     ("bsd-0", "bsd", "(?:zero|0) clause bsd(?: licen[sc]e)?", "0bsd", "opensource org licenses 0bsd"),
-    ("isc", "isc", "isc licen[sc]e", "isc", "opensource org licenses isc"),
+    ("isc", " isc ", "isc licen[sc]e", "isc", "opensource org licenses isc"),
     ("mpl-1.1", "mozilla", "mozilla public licen[sc]e(?: version)? v?1 1", "mpl 1 1", "mozilla org mpl 1 1"),
     ("mpl-2", "mozilla", "mozilla public licen[sc]e(?: version)?(?: v?2(?: 0)?)?", "mpl 2 0", "mozilla org mpl 2 0"),
     ("epl-1", "eclipse", "eclipse public licen[sc]e(?: version)?(?: v)? ?1(?: 0)?", "epl 1 0", "eclipse org legal epl v10"),
@@ -62,14 +57,14 @@ LICENSES = [
     ("sspl", "server side", "server side public licen[sc]e(?: version)?(?: v?1(?: 0)?)?", "sspl 1 0", "mongodb com licensing server side public license"),
     ("elastic", "elastic", "elastic licen[sc]e(?: version)?(?: v?2(?: 0)?)?", "elastic 2 0", "elastic co licensing elastic license"),
     ("unlicense", "unlicense", "(?:the )?unlicense", "unlicense", "unlicense org"),
-    ("wtfpl", "what the", "do what the f[a-z]+ you want to public licen[sc]e", "wtfpl", "wtfpl net"),
+    ("wtfpl", "want to public", "do what the f[a-z]+ you want to public licen[sc]e", "wtfpl", "wtfpl net"),
     ("zlib", "zlib", "zlib(?: libpng)? licen[sc]e", "zlib", "opensource org licenses zlib"),
     ("libpng", "libpng", "libpng licen[sc]e", "libpng(?: 2 0)?", "libpng org pub png src libpng license"),
     ("openssl", "openssl", "openssl licen[sc]e", "openssl", "openssl org source license"),
     ("postgresql", "postgresql", "postgresql licen[sc]e", "postgresql", "postgresql org about licence"),
     ("python", "licen", "(?:python software foundation|psf) licen[sc]e(?: version)?(?: 2)?", "(?:psf|python) 2 0", "docs python org [0-9]+ license"),
-    ("php", "php", "php licen[sc]e(?: version)?(?: v?3 0[01]?)?", "php 3 01?", "php net license 3 01"),
-    ("ruby", "ruby", "ruby licen[sc]e", "ruby", "ruby lang org en about license"),
+    ("php", " php ", "php licen[sc]e(?: version)?(?: v?3 0[01]?)?", "php 3 01?", "php net license 3 01"),
+    ("ruby", " ruby ", "ruby licen[sc]e", "ruby", "ruby lang org en about license"),
     ("ofl", "open font", "(?:sil )?open font licen[sc]e(?: version)?(?: v?1 [01])?", "ofl 1 [01]", "scripts sil org ofl"),
     ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)? licen[sc]e", "ncsa", "opensource org licenses ncsa"),
     ("ms-pl", "microsoft", "microsoft public licen[sc]e", "ms pl", "opensource org licenses ms pl"),
@@ -77,13 +72,13 @@ LICENSES = [
     ("odbl", "open database", "open database licen[sc]e(?: v?1(?: 0)?)?", "odbl 1 0", "opendatacommons org licenses odbl"),
     ("odc-by", "open data", "open data commons attribution licen[sc]e", "odc by 1 0", "opendatacommons org licenses by"),
     ("pddl", "dedication", "public domain dedication and licen[sc]e", "pddl 1 0", "opendatacommons org licenses pddl"),
-    ("ogl", "government", "open government licen[sc]e(?: v?[123](?: 0)?)?", "ogl uk [123] 0", "nationalarchives gov uk doc open government licence"),
+    ("ogl", "open government", "open government licen[sc]e(?: v?[123](?: 0)?)?", "ogl uk [123] 0", "nationalarchives gov uk doc open government licence"),
     ("upl", "universal permissive", "universal permissive licen[sc]e(?: version)?(?: v?1(?: 0)?)?", "upl 1 0", "opensource org licenses upl"),
     ("osl-3", "open software", "open software licen[sc]e(?: version)?(?: v?3(?: 0)?)?", "osl 3 0", "opensource org licenses osl 3 0"),
     ("afl-3", "academic free", "academic free licen[sc]e(?: version)?(?: v?3(?: 0)?)?", "afl 3 0", "opensource org licenses afl 3 0"),
     ("mulan-2", "mulan", "mulan (?:psl|permissive software licen[sc]e)(?: v?2)?", "mulanpsl 2 0", "license coscl org cn mulanpsl2"),
     ("cecill", "cecill", "cecill(?: [bc])?(?: free software)?(?: licen[sc]e)?", "cecill(?: [bc]| 2 1)?", "cecill info licences"),
-    ("vim", "vim", "vim licen[sc]e", "vim", "vimdoc sourceforge net htmldoc uganda"),
+    ("vim", " vim ", "vim licen[sc]e", "vim", "vimdoc sourceforge net htmldoc uganda"),
     ("openrail", "rail", "(?:creativeml |bigscience )?open ?rail(?: [+ ]?[dams]+)?(?: licen[sc]e)?", "openrail", "huggingface co spaces bigscience license"),
 ]
 
@@ -99,15 +94,16 @@ CREATIVE_COMMONS = {
 
 # Notices that name no particular licence, tried last.
 GENERAL = [
-    ("cc0", "c", "(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?"),
+    ("cc0", "commons zero", "creative commons zero(?: 1 0)?(?: universal)?"),
+    ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("gpl", "general public", "(?:gnu )?general public licen[sc]e"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e"),
     ("apache", "apache", "apache(?: software)? licen[sc]e"),
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e"),
     ("creative-commons", "creative", "creative ?commons(?: licen[sc]e)?"),
-    ("public-domain", "public domain", "(?:released|dedicated|placed|is|in) (?:in|to|into|the)?(?: the)? ?public domain"),
+    ("public-domain", "domain", "(?:released|dedicated|placed|is|in) (?:in|to|into|the)?(?: the)? ?public domain"),
     ("proprietary", "confidential", "proprietary and confidential"),
-    ("all-rights-reserved", "rights", "all rights reserved"),
+    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
 
 
@@ -127,7 +123,7 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     granted = "(?:licensed|released|distributed|available|published|provided|covered|shared) (?:under|by|with)(?: the)?(?: terms of)?(?: the)? "
     return [
         *((label, "spdx", f"spdx license identifier {tag}(?: only| or later)?", 1.0) for label, _, _, tag, _ in known),
-        *((label, address.split()[0], address, 0.95) for label, _, _, _, address in known),
+        *((label, " ".join(address.split()[:2]), address, 0.95) for label, _, _, _, address in known),
         *((label, keyword, granted + name, 0.9) for label, keyword, name, _, _ in known),
         *((label, keyword, name, 0.7) for label, keyword, name, _, _ in known),
         *((f"cc-{tag}", "cc by", f"cc {tag.replace('-', ' ')}(?: [1-4] [05])?", 0.7) for tag in CREATIVE_COMMONS),
@@ -135,6 +131,14 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     ]
 
 
+def any_keyword() -> str:
+    """Regular expression that finds a keyword of any rule in a text's words, in one pass.
+
+    Keywords start a word, except in names such as "freebsd" and "openrail".
+    """
+    return f" (?:free|open)?(?:{'|'.join(sorted({rule[1].strip() for rule in signature_rules()}))})"
+
+
 # Words are runs of ASCII letters and digits and of all other characters beyond ASCII. The characters
 # between them are listed one by one: Java looks listed characters up in a table, which is several
 # times faster than testing ranges.
@@ -150,8 +154,8 @@ def _places(phrase: str, label: str) -> str:
     before = gaps.format(f"substring_index(words, ' {phrase} ', 1)")
     after = gaps.format(f"substring_index(words, ' {phrase} ', -1)")
     return (
-        f"named_struct('label', '{label}', 'places', CAST(regexp_count(words, '(?<= ){phrase}(?= )') AS long), "
-        f"'first_word', CAST({before} AS long), 'last_word', n_words - {len(phrase.split())} - ({after}))"
+        f"if(contains(words, ' {phrase} '), named_struct('label', '{label}', 'places', CAST(regexp_count(words, '(?<= ){phrase}(?= )') AS long), "
+        f"'first_word', CAST({before} AS long), 'last_word', n_words - {len(phrase.split())} - ({after})), NULL)"
     )
 
 
@@ -169,32 +173,32 @@ def scanned(docs: DataFrame) -> DataFrame:
     gathered, and a long text costs time in proportion to its length.
     """
     docs = docs.drop("n_words", "phrases", "notices")
-    text, lower = F.coalesce(F.col("text"), F.lit("")), F.lower("text")
-    hinted = lower.contains("cc") & F.col("text").rlike(ANY_TAG)
-    for keyword in ANY_KEYWORD:
-        hinted = lower.contains(keyword) | hinted
+    text = F.coalesce(F.col("text"), F.lit(""))
     # Each word in lower case between single spaces.
     words = F.translate(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), _GAP, " "), _UPPER, _UPPER.lower())
     rules = ", ".join(
         f"named_struct('label', '{label}', 'keyword', '{keyword}', 'pattern', '(?<= )(?:{pattern})(?= )', 'certainty', {certainty}D)"
         for label, keyword, pattern, certainty in signature_rules()
     )
-    notices = f"""aggregate(
-        filter(array({rules}), r -> contains(words, r.keyword)),
-        named_struct('rest', words, 'notices', CAST(array() AS array<struct<label: string, places: int, certainty: double>>)),
-        (done, r) -> if(done.rest RLIKE r.pattern,
-            named_struct('rest', regexp_replace(done.rest, r.pattern, '#'), 'notices', array_append(
+    # Many rules share a keyword, so each keyword is sought once.
+    keywords = ", ".join(f"'{keyword}'" for keyword in sorted({rule[1] for rule in signature_rules()}))
+    notices = f"""if(NOT words RLIKE '{any_keyword()}', array(), aggregate(
+        array({rules}),
+        named_struct('rest', words, 'keywords', filter(array({keywords}), k -> contains(words, k)),
+            'notices', CAST(array() AS array<struct<label: string, places: int, certainty: double>>)),
+        (done, r) -> if(array_contains(done.keywords, r.keyword) AND done.rest RLIKE r.pattern,
+            named_struct('rest', regexp_replace(done.rest, r.pattern, '#'), 'keywords', done.keywords, 'notices', array_append(
                 done.notices, named_struct('label', r.label, 'places', regexp_count(done.rest, r.pattern), 'certainty', r.certainty))),
             done),
-        done -> done.notices)"""
+        done -> done.notices))"""
     phrases = ", ".join(_places(*phrase) for phrase in PHRASES.items())
     return (
         docs.withColumn("n_words", F.regexp_count(text, F.lit(_WORD)).cast("long"))
-        .withColumn("words", F.when(F.coalesce(hinted, F.lit(False)), words))
+        .withColumn("words", words)
         .select(
             *docs.columns, "n_words",
-            F.expr(f"if(words IS NULL, array(), filter(array({phrases}), p -> p.places > 0))").alias("phrases"),
-            F.expr(f"if(words IS NULL, array(), {notices})").alias("notices"),
+            F.expr(f"filter(array({phrases}), p -> p.places > 0)").alias("phrases"),
+            F.expr(notices).alias("notices"),
         )
     )
 

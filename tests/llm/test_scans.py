@@ -27,6 +27,18 @@ def test_license_phrases_and_notices(spark):
     assert tuple(got[7]["phrases"][0]) == ("mit", 3000, 1, 14996)
 
 
+def test_notices_without_the_word_license_are_found(spark):
+    texts = {
+        "SPDX-License-Identifier: 0BSD": "bsd-0", "See https://mozilla.org/MPL/2.0/ for terms.": "mpl-2",
+        "Distributed under the BSD 3-Clause terms.": "bsd-3", "Released under CeCILL-B.": "cecill", "the new BSD": "bsd-3",
+        "Weights: OpenRAIL": "openrail", "as in FreeBSD": "bsd-2", "Text is CC BY-SA 4.0": "cc-by-sa", "Data: CC0": "cc0", "proprietary\nand confidential": "proprietary",
+        "Creative Commons Zero": "cc0", "a limit to what the library discussed": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [n["label"] for n in r["notices"]] for r in licenses.scanned(docs).collect()}
+    assert got == {i: [label] if label else [] for i, label in enumerate(texts.values())}
+
+
 def test_every_license_rule_is_gated_by_its_own_keyword():
     assert len(licenses.signature_rules()) > 200
     for label, keyword, pattern, certainty in licenses.signature_rules():
