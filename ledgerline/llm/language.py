@@ -63,23 +63,22 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     return counts if lettered else None
 
 
-def learned(docs: DataFrame, per_language: int = 2000, most_languages: int = 200, smoothing: float = 0.5,
-            seed: int = 5) -> LanguageModel:
-    """Trigram frequencies of the languages in ``docs``, which has ``doc_id``, ``lang`` and ``text``.
+def learned(docs: DataFrame, per_language: int = 2000, smoothing: float = 0.5, seed: int = 5) -> LanguageModel:
+    """Trigram frequencies of every language in ``docs``, which has ``doc_id``, ``lang`` and ``text``.
 
     Rows without a language teach nothing. The frequencies are fitted on a
-    sample: about ``per_language`` documents of each of the ``most_languages``
-    commonest languages, all documents of a language with fewer.
+    sample: about ``per_language`` documents of each language, all documents of
+    a language with fewer. The model takes 128 KiB for each language.
     """
     labelled = docs.where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in sizes)
     if not languages:
         return LanguageModel([], np.zeros((CELLS, 0)))
-    shares = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
-    sample = labelled.withColumn("share", F.try_element_at(shares, "lang")).where(
-        unit_draw("doc_id", seed=seed) < F.col("share")
-    )
+    shares = docs.sparkSession.createDataFrame(
+        pa.table({"lang": [row["lang"] for row in sizes], "share": [per_language / row["count"] for row in sizes]}))
+    # One row for each language of the model, which the driver holds anyway.
+    sample = labelled.join(F.broadcast(shares), "lang").where(unit_draw("doc_id", seed=seed) < F.col("share"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -92,10 +91,10 @@ def learned(docs: DataFrame, per_language: int = 2000, most_languages: int = 200
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(cells)), pa.array(cells), pa.array(counts[cells])],
                                              ["lang", "cell", "n"])
 
-    counts = np.full((CELLS, len(languages)), smoothing)
+    counts, column = np.full((CELLS, len(languages)), smoothing), {lang: i for i, lang in enumerate(languages)}
     cells = sample.select("lang", "text").mapInArrow(counted, "lang string, cell long, n long")
     for row in cells.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row["cell"], languages.index(row["lang"])] += row["n"]
+        counts[row["cell"], column[row["lang"]]] += row["n"]
     return LanguageModel(languages, counts / counts.sum(0))
 
 

@@ -102,6 +102,16 @@ def test_languages_and_their_mixture(spark):
     assert {r["lang_pred"] for r in language.identified(docs, unlabelled).collect()} == {"und"}
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    draw = random.Random(7)
+    words = {f"l{i:03}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)] for i in range(230)}
+    rows = [(i, lang, " ".join(words[lang] * 5)) for i, lang in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.learned(docs)
+    assert model.languages == list(words)
+    assert language.identified(docs, model).where("lang_pred != lang").count() == 0
+
+
 def test_tiles_cover_reordered_passages():
     item, other = np.arange(1, 31, dtype=np.uint64), np.arange(100, 120, dtype=np.uint64)
     found = contamination.tiles(item, [np.concatenate([item[15:], other, item[:15]])])
