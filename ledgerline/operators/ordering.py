@@ -17,14 +17,15 @@ from ledgerline.session import job_dir
 
 
 def ordinal(df: DataFrame, partition_cols: list[str | Column], order_cols: list[str | Column], name: str = "ordinal",
-            ranges: int | None = None) -> DataFrame:
+            ranges: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ``order_cols`` order.
 
     ``partition_cols`` may be empty (one global numbering), and nulls form a
     group of their own. The order columns may be of any sortable type and should
     make rows unique within a group. The sorted rows are written to the shared
     folder once, so the input is not computed again and lost executors do not
-    change the numbering. ``ranges`` fixes the number of tasks.
+    change the numbering. ``ranges`` fixes the number of tasks. ``kind`` is the
+    number's type: ``long`` for groups of more than two billion rows.
     """
     groups = [f"_g{i}" for i in range(len(partition_cols))]
     keys = [(F.col(c) if isinstance(c, str) else c).alias(g) for c, g in zip(partition_cols, groups)]
@@ -42,4 +43,4 @@ def ordinal(df: DataFrame, partition_cols: list[str | Column], order_cols: list[
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
     )
     same_run = [F.col(c).eqNullSafe(F.col(f"{c}_run")) for c in groups] + [F.col("_task") == F.col("_task_run")]
-    return rows.join(runs, same_run).select(*df.columns, (F.col("_at") + F.col("_shift")).cast("int").alias(name))
+    return rows.join(runs, same_run).select(*df.columns, (F.col("_at") + F.col("_shift")).cast(kind).alias(name))
