@@ -58,7 +58,7 @@ def test_packed_sequences_hold_every_token(spark, tokenizer):
     draw = random.Random(5)
     words = ["the", "Don't", " ", "\n\n", "\t x", "naïve", "12,5", "—", "<|endoftext|>", "\x1c", " ", "  ", "日本語", "we'll!!", "\x85"]
     texts = ["".join(draw.choice([" ", "", " "]) + draw.choice(words) for _ in range(draw.choice([0, 3, 40, 900]))) for _ in range(60)]
-    texts += [None, "", "x" * 5000, "two words " * 130_000]
+    texts += [None, "", "x" * 5000, "two words " * 130_000, "a" + " " * 1_000_000 + "b"]
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, length int, offset int")
     pieces = packing.packed(packing.tokenised(docs, tokenizer, 64), 64).collect()
     plain = Tokenizer.from_str(tokenizer)
