@@ -83,13 +83,31 @@ def with_compact_dates(parsed: DataFrame) -> DataFrame:
     })
 
 
-def document_categories(parsed: DataFrame) -> DataFrame:
-    """One row per classified document and category, with the value of the last line that carries it."""
+def _category_entries(parsed: DataFrame) -> DataFrame:
+    """Every category that a line of a classified document carries, with the line's place in the exports."""
     docs = _keys(parsed).filter(~F.col("is_call"))
-    entries = docs.select(*DOC_KEY, F.struct("export_file", "line_no").alias("_at"), F.explode(F.map_filter(
+    return docs.select(*DOC_KEY, F.struct("export_file", "line_no").alias("_at"), F.explode(F.map_filter(
         "doc", lambda k, v: ~k.isin(RESERVED_KEYS)
     )).alias("category", "value"))
-    return entries.groupBy(*DOC_KEY, "category").agg(F.max_by("value", "_at").alias("value"))
+
+
+def document_categories(parsed: DataFrame) -> DataFrame:
+    """One row per classified document and category, with the value of the last line that carries it."""
+    return _category_entries(parsed).groupBy(*DOC_KEY, "category").agg(F.max_by("value", "_at").alias("value"))
+
+
+def latest_categories(parsed: DataFrame, store: DataFrame | None = None) -> DataFrame:
+    """Each document's categories with their latest value and the ``export_file`` and ``line_no`` that it comes from.
+
+    ``store`` holds an earlier result. As every value keeps its place in the
+    exports, they can be merged in any order, and any of them again: an older
+    value never replaces a newer one.
+    """
+    entries = _category_entries(parsed)
+    if store is not None:
+        entries = entries.unionByName(store.select(*DOC_KEY, F.struct("export_file", "line_no").alias("_at"), "category", "value"))
+    latest = entries.groupBy(*DOC_KEY, "category").agg(F.max_by("value", "_at").alias("value"), F.max("_at").alias("_at"))
+    return latest.select(*DOC_KEY, "category", "value", "_at.*")
 
 
 def document_metadata(parsed: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ordering import ordinal
+
 MAX_LIMIT = 50
 
 
@@ -49,3 +51,36 @@ def search_parameters(facts: DataFrame, ratio_names: DataFrame, query: str, limi
     order = [F.col("parameter").asc(), F.col("source_table").asc()]
     top = hits.orderBy(*order).limit(limit)
     return _ranked(top, order).select("rank", "parameter", "source_table")
+
+
+def _grams(text: str) -> str:
+    """SQL for the distinct runs of up to three characters of ``text``, and the empty one that every text holds."""
+    return (f"array_distinct(concat(array(''), flatten(transform(sequence(1, 3), n -> transform("
+            f"sequence(1, greatest(length({text}) - n + 1, 1)), i -> substring({text}, i, n))))))")
+
+
+def match_companies(texts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every company that each search text finds, ranked by name: ``name``, ``company_id``, ``rank``, ``full_name``, ``ticker``.
+
+    ``texts`` has one search text per row in ``name``. Texts match as in
+    ``search_companies``. Comparing every text with every company grows with
+    their product, so companies are looked up first by runs of three characters:
+    a text is compared only with companies that hold its rarest run. Texts
+    without three characters between wildcards use shorter runs, and those of
+    wildcards alone meet all companies.
+    """
+    names = companies.select("company_id", "full_name", "ticker")
+    index = names.selectExpr("company_id", f"""explode(array_union({_grams('lower(full_name)')},
+        {_grams("lower(coalesce(ticker, ''))")})) AS gram""")
+    # The same company can be found by name and by ticker, so runs are counted once per company.
+    sizes = index.groupBy("gram").agg(F.count("*").alias("_size"))
+    parts = f"flatten(transform(split(lower(name), '[%_]'), part -> {_grams('part')}))"
+    asked = texts.filter("name != ''").select("name").distinct()
+    wanted = asked.selectExpr("name", f"explode(array_distinct({parts})) AS gram").join(sizes, "gram", "left")
+    # A run that no company holds counts as the rarest: its text has no match.
+    rarest = wanted.groupBy("name").agg(F.min_by("gram", F.struct(F.coalesce("_size", F.lit(0)), F.col("gram"))).alias("gram"))
+    candidates = rarest.join(index, "gram").select("name", "company_id").join(names, "company_id")
+    pattern = r"concat('%', replace(name, '\\', '\\\\'), '%')"
+    hits = candidates.filter(F.expr(f"full_name ILIKE {pattern} OR ticker ILIKE {pattern}"))
+    return ordinal(hits, ["name"], [F.col("full_name").asc_nulls_last(), "company_id"], "rank").select(
+        "name", "company_id", "rank", "full_name", "ticker")

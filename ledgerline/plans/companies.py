@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import companies as comp_ops
+from ledgerline.functions.amounts import strip_ws
 from ledgerline.operators import disclosures, portfolio, search
 from ledgerline.operators import ratios as ratio_ops
 from ledgerline.operators.exports import export_holdings_csv
@@ -49,6 +50,12 @@ def search_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_companies(companies(spark, tables_dir), "steel", 10)
 
 
+def holding_company_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed companies behind the name of every portfolio holding."""
+    held = read_table(spark, tables_dir, "portfolio_positions", ["name"]).select(strip_ws("name").alias("name"))
+    return search.match_companies(held, companies(spark, tables_dir))
+
+
 def search_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account and ratio names matching 'income', at most 50.
 

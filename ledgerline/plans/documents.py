@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import documents as ops
+from ledgerline.operators.stores import complete_runs, next_run, written
 from ledgerline.session import job_dir
+from ledgerline.sources.jsonl import export_lines
 from ledgerline.sources.tables import read_table
 
 
@@ -49,9 +51,22 @@ def document_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(merged["documents"]).select(*ops.DOC_KEY, "category", "value", "origin")
 
 
+def merge_export(spark: SparkSession, export_dir: str, store: str) -> DataFrame:
+    """Merge the JSON-lines files of ``export_dir`` into the documents of ``store``, and return the merged documents.
+
+    Exports may arrive in any order, and more than once. Blank lines are
+    skipped; other lines that are no JSON object go to the run's quarantine.
+    """
+    earlier, run = complete_runs(spark, store, "documents"), next_run(spark, store)
+    lines = written(ops.parse_lines(export_lines(spark, export_dir).filter("trim(line) != ''")), f"{run}/parsed_lines")
+    ops.quarantined_lines(lines).write.parquet(f"{run}/quarantine")
+    before = spark.read.parquet(f"{earlier[-1]}/documents") if earlier else None
+    return written(ops.latest_categories(lines, before), f"{run}/documents")
+
+
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ticker, June 2024."""
-    return ops.classified_documents(ops.merged_documents(parsed(spark, tables_dir)), None, "202406")
+    return ops.classified_documents(ops.document_categories(parsed(spark, tables_dir)), None, "202406")
 
 
 def document_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
