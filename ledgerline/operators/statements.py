@@ -113,13 +113,19 @@ def yearly_series(values: DataFrame, keys: list[str], first: int, last: int) ->
     return long.select(*keys, F.substring("_y", 2, 4).cast("int").alias("fiscal_year"), "value")
 
 
-def account_series(facts: DataFrame, companies: DataFrame, accounts: list[str], start: int, end: int) -> DataFrame:
-    """One yearly series per company and requested account, routed to its statement."""
+def account_series(facts: DataFrame, companies: DataFrame, accounts: list[str], start: int, end: int,
+                   catalogue: DataFrame | None = None) -> DataFrame:
+    """One yearly series per company and requested account, routed to its statement.
+
+    ``catalogue`` holds the (statement, parameter) pairs that decide the routes,
+    if ``facts`` are not those of all companies.
+    """
     requests = _requests(facts.sparkSession, accounts)
     # Routing is decided per account, so only the requested accounts' facts are
     # needed; the filter reaches below the fact aggregation and the parsers.
-    facts = facts.filter(F.col("parameter").isin(sorted({a.strip().lower() for a in accounts})))
-    routed = requests.join(route_accounts(facts), "parameter", "inner")
+    asked = F.col("parameter").isin(sorted({a.strip().lower() for a in accounts}))
+    facts = facts.filter(asked)
+    routed = requests.join(route_accounts(facts if catalogue is None else catalogue.filter(asked)), "parameter", "inner")
     matched = with_fiscal_year(facts).join(F.broadcast(routed), ["statement", "parameter"], "inner")
     values = matched.select("company_id", F.col("parameter").alias("account"), "requested", "fiscal_year", "value")
     series = yearly_series(values, ["company_id", "account", "requested"], start, end)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import market
 from ledgerline.session import job_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import Requested, read_table, requested
 
 QUOTE_COLUMNS = ["company_id", "series", "trade_date", "value", "received_at"]
 
@@ -20,9 +20,9 @@ def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.dedup_quotes(quotes(spark, tables_dir))
 
 
-def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prices(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
     """Deduplicated price rows; the series filter is pushed to the scan."""
-    raw = quotes(spark, tables_dir).filter(F.col("series") == "price")
+    raw = requested(quotes(spark, tables_dir), company_ids).filter(F.col("series") == "price")
     return market.dedup_quotes(raw).select("company_id", "trade_date", "value")
 
 

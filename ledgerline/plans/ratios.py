@@ -9,10 +9,11 @@ from ledgerline.operators import ratios
 from ledgerline.plans.market import prices
 from ledgerline.plans.statements import companies, facts
 from ledgerline.session import job_dir
+from ledgerline.sources.tables import Requested
 
 
-def all_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratios.all_ratios(facts(spark, tables_dir), prices(spark, tables_dir))
+def all_ratios(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    return ratios.all_ratios(facts(spark, tables_dir, company_ids), prices(spark, tables_dir, company_ids))
 
 
 def derive_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,16 +24,16 @@ def derive_price_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratios.derive_price_ratios(facts(spark, tables_dir), prices(spark, tables_dir))
 
 
-def ratio_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratios.ratio_table(all_ratios(spark, tables_dir), companies(spark, tables_dir), 2021, 2025)
+def ratio_table(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    return ratios.ratio_table(all_ratios(spark, tables_dir, company_ids), companies(spark, tables_dir), 2021, 2025)
 
 
 # Ratio names asked for exactly; the mixed-case one matches nothing.
 NAMED_RATIOS = ["current_ratio", "return_on_equity", "Net_Profit_Margin", "price_to_book_value"]
 
 
-def ratio_table_named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratios.ratio_table(all_ratios(spark, tables_dir), companies(spark, tables_dir), 2021, 2025, NAMED_RATIOS)
+def ratio_table_named(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    return ratios.ratio_table(all_ratios(spark, tables_dir, company_ids), companies(spark, tables_dir), 2021, 2025, NAMED_RATIOS)
 
 
 def ratio_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def ratio_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 SERIES_RATIOS = ["current_ratio", "dividend_yield"]
 
 
-def ratio_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratios.ratio_series(all_ratios(spark, tables_dir), companies(spark, tables_dir), SERIES_RATIOS, 2016, 2025)
+def ratio_series(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    return ratios.ratio_series(all_ratios(spark, tables_dir, company_ids), companies(spark, tables_dir), SERIES_RATIOS, 2016, 2025)
 
 
 # Metrics laid side by side per company and year.

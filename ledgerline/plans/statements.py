@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import cleaning, statements
 from ledgerline.operators.facts import FACT_COLUMNS, latest_per_key, parse_cells, rejects_of, restatements, statement_facts
 from ledgerline.session import job_dir
-from ledgerline.sources.tables import read_table, spread
+from ledgerline.sources.tables import Requested, read_table, requested, spread
 
 CELL_COLUMNS = ["seq", "company_id", "statement", "parameter", "period_label", "value_text", "scraped_at"]
 
 
-def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cells(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
     """Raw cells, spread over all cores when stored in fewer splits (parsing them is CPU-bound)."""
-    return spread(read_table(spark, tables_dir, "statement_cells", CELL_COLUMNS))
+    return spread(requested(read_table(spark, tables_dir, "statement_cells", CELL_COLUMNS), company_ids))
 
 
 def companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "companies")
 
 
-def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current fact table computed from the stored cells (not persisted)."""
-    return statement_facts(cells(spark, tables_dir))
+def facts(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    """The current fact table computed from the stored cells (not persisted), of all or of the requested companies."""
+    return statement_facts(cells(spark, tables_dir, company_ids))
 
 
 def write_fact_snapshot(raw_cells: DataFrame, out_dir: str) -> str:
@@ -68,18 +68,18 @@ def clean_overviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_overviews(read_table(spark, tables_dir, "companies", ["company_id", "overview_text"]))
 
 
-def statement_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profit and loss for every company, fiscal 2018 to 2022."""
-    return statements.statement_wide(facts(spark, tables_dir), companies(spark, tables_dir), "profit_and_loss", 2018, 2022)
+def statement_wide(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    """Profit and loss for every company or the requested ones, fiscal 2018 to 2022."""
+    return statements.statement_wide(facts(spark, tables_dir, company_ids), companies(spark, tables_dir), "profit_and_loss", 2018, 2022)
 
 
 # Accounts asked for in the balance-sheet account view; case and padding vary on purpose.
 BALANCE_SHEET_REQUEST = ["Total Assets", "total liabilities", " Inventory ", "No Such Account"]
 
 
-def statement_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def statement_accounts(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
     return statements.statement_accounts(
-        facts(spark, tables_dir), companies(spark, tables_dir), "balance_sheet", BALANCE_SHEET_REQUEST, 2016, 2025
+        facts(spark, tables_dir, company_ids), companies(spark, tables_dir), "balance_sheet", BALANCE_SHEET_REQUEST, 2016, 2025
     )
 
 
@@ -95,8 +95,12 @@ def route_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 SERIES_ACCOUNTS = ["Total Revenues", "MINORITY INTEREST", "Net Income"]
 
 
-def account_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.account_series(facts(spark, tables_dir), companies(spark, tables_dir), SERIES_ACCOUNTS, 2016, 2025)
+def account_series(spark: SparkSession, tables_dir: str, company_ids: Requested = None) -> DataFrame:
+    """Which statement an account belongs to is decided by all companies, whichever are requested."""
+    routes = None if company_ids is None else facts(spark, tables_dir).select("statement", "parameter")
+    return statements.account_series(
+        facts(spark, tables_dir, company_ids), companies(spark, tables_dir), SERIES_ACCOUNTS, 2016, 2025, routes
+    )
 
 
 def yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+# Company ids asked for: a list, a table with the column company_id, or None for all companies.
+Requested = list[int] | DataFrame | None
+
+
+def requested(df: DataFrame, company_ids: Requested) -> DataFrame:
+    """The rows of the requested companies, picked before anything is parsed.
+
+    A list becomes a filter that the scan applies to its row groups. A table may
+    be of any size and is joined, so only requested rows go further.
+    """
+    if company_ids is None:
+        return df
+    if isinstance(company_ids, DataFrame):
+        return df.join(company_ids.select("company_id"), "company_id", "left_semi").select(df.columns)
+    return df.filter(F.col("company_id").isin(company_ids))
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin a thinly split input over the cluster's cores before CPU-heavy row work.
 
