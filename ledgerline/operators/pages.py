@@ -120,7 +120,7 @@ def page_company_keys(parts: DataFrame) -> DataFrame:
 
 
 # One call in a handler; a handler may hold several.
-SCHEDULE_CALL = r"showSchedule\(\s*'([^']*)'\s*,\s*'([^']*)'"
+SCHEDULE_CALL = r"\bCompany\.showSchedule\(\s*'([^']*)'\s*,\s*'([^']*)'"
 
 
 def page_schedule_items(parts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import datetime as dt
 import io
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -73,8 +74,56 @@ def _sheet_part(zf, sheet: str) -> str | None:
     return None
 
 
-def _cells_of(path: str, content: bytes, sheet: str):
+def _elements(part, name: str, holder: str):
+    """The elements called ``name`` of an XML stream, one at a time; each is dropped after use, so memory stays flat."""
     import xml.etree.ElementTree as ET
+
+    parent, name, holder = None, f"{{{_NS['m']}}}{name}", f"{{{_NS['m']}}}{holder}"
+    for event, element in ET.iterparse(part, events=("start", "end")):
+        if event == "start" and element.tag == holder:
+            parent = element
+        elif event == "end" and element.tag == name:
+            yield element
+            if parent is not None:
+                parent.clear()
+
+
+def _text_of(element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{{{_NS['m']}}}t"))
+
+
+def _value(cell, shared: list[str], date_styles: set[int]) -> tuple[str, str]:
+    """A cell's text and kind; the text is empty for an empty cell."""
+    kind, value = cell.get("t"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _text_of(cell), "text"
+    if value is None or value.text is None:
+        return "", "text"
+    if kind == "s":
+        number = int(value.text)
+        if not 0 <= number < len(shared):
+            raise ValueError(f"no shared string {number}")
+        return shared[number], "text"
+    if kind in ("str", "b", "e"):
+        return value.text, "text"
+    if int(cell.get("s", "0")) in date_styles:
+        return (dt.date(1899, 12, 30) + dt.timedelta(days=int(float(value.text)))).isoformat(), "date"
+    return value.text, "number"
+
+
+def _sheet_cells(zf, part: str, shared: list[str], date_styles: set[int]):
+    """Row, column, text and kind of the sheet's cells. Rows and cells without a reference follow the one before them."""
+    row = -1
+    for element in _elements(zf.open(part), "row", "sheetData"):
+        row, col = int(element.get("r", row + 2)) - 1, -1
+        for cell in element.findall("m:c", _NS):
+            col = _col_index(cell.get("r"))[1] if cell.get("r") else col + 1
+            text, kind = _value(cell, shared, date_styles)
+            if text != "":
+                yield row, col, text, kind
+
+
+def _cells_of(path: str, content: bytes, sheet: str):
     import zipfile
 
     try:
@@ -85,44 +134,28 @@ def _cells_of(path: str, content: bytes, sheet: str):
             return
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+            shared = [_text_of(si) for si in _elements(zf.open("xl/sharedStrings.xml"), "si", "sst")]
         date_styles = _date_styles(zf)
-        root = ET.fromstring(zf.read(part))
+        # Read to the end first: a file with an unreadable cell gives its error alone, and no sheet is kept in memory for that.
+        for _ in _sheet_cells(zf, part, shared, date_styles):
+            pass
     except Exception as exc:
         yield (path, sheet, None, None, f"{type(exc).__name__}: {exc}", "error")
         return
-    for c in root.iter(f"{{{_NS['m']}}}c"):
-        row, col = _col_index(c.get("r"))
-        kind_attr = c.get("t")
-        v = c.find("m:v", _NS)
-        if kind_attr == "inlineStr":
-            text, kind = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")), "text"
-        elif v is None or v.text is None:
-            continue
-        elif kind_attr == "s":
-            text, kind = shared[int(v.text)], "text"
-        elif kind_attr in ("str", "b", "e"):
-            text, kind = v.text, "text"
-        elif int(c.get("s", "0")) in date_styles:
-            day = dt.date(1899, 12, 30) + dt.timedelta(days=int(float(v.text)))
-            text, kind = day.isoformat(), "date"
-        else:
-            text, kind = v.text, "number"
-        if text != "":
-            yield (path, sheet, row, col, text, kind)
+    for row, col, text, kind in _sheet_cells(zf, part, shared, date_styles):
+        yield (path, sheet, row, col, text, kind)
+
+
+# Cells handed to Spark at once.
+_FLUSH_ROWS = 20_000
 
 
 def _reader(sheet: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                rows.extend(_cells_of(path, content or b"", sheet))
-            columns = list(zip(*rows)) if rows else [[] for _ in _ARROW_SCHEMA.names]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
-            )
+        files = ((path.as_py(), content.as_py() or b"") for batch in batches for path, content in zip(batch["path"], batch["content"]))
+        cells = (cell for path, content in files for cell in _cells_of(path, content, sheet))
+        for rows in batched(cells, _FLUSH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
     return read
 

@@ -36,17 +36,29 @@ _FLUSH_ROWS = 20_000
 
 
 def _facts_of(path: str, content: bytes):
-    """Yield (path, seq, element, context, value, error) for one file."""
+    """Yield (path, seq, element, context, value, error) for one file.
+
+    The file is checked first, as one that does not parse gives its error alone.
+    Elements are dropped once read, so a large filing takes no more memory than a small one.
+    """
+    import io
     import xml.etree.ElementTree as ET
+    from xml.parsers import expat
 
     try:
-        root = ET.fromstring(content)
-    except (ET.ParseError, ValueError, TypeError) as exc:
-        yield (path, None, None, None, None, f"{type(exc).__name__}: {exc}" or "parse error")
+        expat.ParserCreate(None, "}").Parse(content, True)
+    except (expat.ExpatError, ValueError, TypeError) as exc:
+        yield (path, None, None, None, None, f"{type(exc).__name__}: {exc}")
         return
-    for seq, elem in enumerate(root.iter(), start=1):
-        if not isinstance(elem.tag, str):
+    open_elements = []
+    for number, (event, elem) in enumerate(ET.iterparse(io.BytesIO(content), events=("start", "end"))):
+        if event == "start":
+            # Half of the events before this one, if all elements were closed again, and the open ones count once.
+            open_elements.append((elem, (number + len(open_elements)) // 2 + 1))
             continue
+        _, seq = open_elements.pop()
+        if open_elements:
+            open_elements[-1][0].remove(elem)
         text = elem.text
         if text is None or not text.strip():
             continue

@@ -62,7 +62,7 @@ def test_financials_pages_are_told_by_the_path(spark):
 
 
 def test_every_schedule_call_of_a_handler_counts(spark):
-    clicks = ["Company.showSchedule('Sales', 'quarters', this); Company.showSchedule('Tax', 'cash-flow', this)", "x()", "Company.showSchedule('A', 'peers', this)"]
+    clicks = ["Company.showSchedule('Sales', 'quarters', this); Company.showSchedule('Tax', 'cash-flow', this)", "x()", "Other.showSchedule('B', 'quarters', this)", "Company.showSchedule('A', 'peers', this)"]
     found = pages.page_schedule_items(spark.createDataFrame([(1, clicks)], "page_id long, onclicks array<string>"))
     assert [tuple(r) for r in found.collect()] == [(1, 1, "Sales", "quarters"), (1, 2, "Tax", "cash-flow")]
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import uuid
 
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import read_jdbc_table
+from ledgerline.sources.xbrl import _facts_of
 
 DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -40,3 +42,19 @@ def test_jdbc_empty_table_reads_nothing(spark):
     url = _database(spark, [(1, "Acme", "ACM")])
     df = read_jdbc_table(spark, url, "company_detail", properties=DRIVER).filter(F.col("company_id") > 5)
     assert df.count() == 0
+
+
+def test_nested_elements_keep_their_place_and_memory_stays_flat():
+    nested = b'<a><b contextRef="1">x<!-- note --> y<c contextRef="2">z</c></b><d><e contextRef="3"> q </e></d><f contextRef="4">r</f></a>'
+    assert sorted(_facts_of("p", nested))[0] == ("p", 2, "b", "1", "x y", None)
+    assert sorted(f[1:5] for f in _facts_of("p", nested)) == [(2, "b", "1", "x y"), (3, "c", "2", "z"), (5, "e", "3", "q"), (6, "f", "4", "r")]
+
+    def peak(n: int) -> int:
+        content = b"<r>" + b'<a contextRef="c">v</a>' * n + b"</r>"
+        tracemalloc.start()
+        assert sum(1 for _ in _facts_of("p", content)) == n
+        most = tracemalloc.get_traced_memory()[1] - len(content)
+        tracemalloc.stop()
+        return most
+
+    assert peak(50_000) < peak(5_000) + 100_000
