@@ -94,7 +94,7 @@ def leaks(docs: DataFrame, items: DataFrame, match_words: int = MATCH_WORDS, cov
     ``digest`` is the MD5 of the document's text, so copies appear once, and
     join back with :func:`text_digest`. Matches have ``match_words`` words or
     more, and together cover ``coverage`` of the item or more. An item shorter
-    than a match leaks where all its words stand in a row. Null, empty and
+    than a match, such as a single name, leaks only in a text that is nothing else. Null, empty and
     wordless texts neither leak nor hold anything. Items with equal ids are
     one item if their texts are equal, else separate ones.
 
@@ -135,21 +135,23 @@ def leaks(docs: DataFrame, items: DataFrame, match_words: int = MATCH_WORDS, cov
                 if seeds and sum(map(len, seeds)):
                     edges = np.flatnonzero(np.diff(np.pad((np.cumsum(inside[:-1]) > 0).astype(np.int8), 1)))
                     runs = [words[a:b].view(np.int64) for a, b in edges.reshape(-1, 2)]
-                    rows.append((digest, runs, np.unique(np.concatenate(seeds)).view(np.int64)))
-            digests, runs, seeds = zip(*rows) if rows else ((), (), ())
+                    rows.append((digest, runs, np.unique(np.concatenate(seeds)).view(np.int64), len(words)))
+            digests, runs, seeds, text_lengths = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.string()), pa.array(runs, pa.list_(pa.list_(pa.int64()))), pa.array(seeds, pa.list_(pa.int64()))],
-                ["digest", "runs", "seeds"])
+                [pa.array(digests, pa.string()), pa.array(runs, pa.list_(pa.list_(pa.int64()))), pa.array(seeds, pa.list_(pa.int64())),
+                 pa.array(text_lengths, pa.int64())],
+                ["digest", "runs", "seeds", "text_words"])
 
     candidates = stored(
-        spread(docs.select(text_digest(), "text")).mapInArrow(reduced, "digest string, runs array<array<long>>, seeds array<long>")
+        spread(docs.select(text_digest(), "text")).mapInArrow(reduced, "digest string, runs array<array<long>>, seeds array<long>, text_words long")
         .dropDuplicates(["digest"]),
         "benchmark_candidates",
     )
     # Every seed covers at most its own words, so too few shared seeds rule a pair out before tiling.
     shared = (
-        candidates.select("digest", F.explode("seeds").alias("seed"))
+        candidates.select("digest", "text_words", F.explode("seeds").alias("seed"))
         .join(known.select("item", "n_words", F.explode("seeds").alias("seed")), "seed")
+        .where((F.col("n_words") >= match_words) | (F.col("text_words") == F.col("n_words")))
         .groupBy("digest", "item").agg(F.count("*").alias("seeds"), F.first("n_words").alias("n_words"))
         .where(F.col("seeds") * match_words >= coverage * F.col("n_words"))
         .select("digest", "item")
@@ -205,8 +207,9 @@ def _is_set(mask: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def clean(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    found = stored(leaks(docs, items).select("digest").distinct(), "leaked_texts").withColumnRenamed("digest", "leaked")
-    return docs.join(found, text_digest() == F.col("leaked"), "left_anti")
+    found = stored(leaks(docs.select("text"), items).select("digest").distinct(), "leaked_texts")
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), text_digest())
+    return keyed.join(found, "digest", "left_anti").select("document.*")
 
 
 def leaked_benchmark_items(spark, tables_dir: str) -> DataFrame:

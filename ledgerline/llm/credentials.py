@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import read_table, spread
 
 # Kinds of span, in the order they are listed when they start at the same place.
-KINDS = ["assign", "access", "hex", "novel"]
+KINDS = ["assign", "access", "hex", "novel", "private_key"]
+# Kinds that a pattern of fixed form finds.
+FORMS = KINDS[:3]
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -28,6 +30,10 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+# A private key from its first to its last line, or as far as it goes if the last line is missing.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----(?:(?:(?!-----)[\s\S])*-----END \1-----|(?:\s*[A-Za-z0-9+/=]{16,})*)"
+)
 
 # Words that make their surroundings a place for credentials.
 _SENSITIVE = re.compile(
@@ -37,6 +43,10 @@ _SENSITIVE = re.compile(
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # The parts of a string between equals signs, as in NAME=value; those at its end are padding.
 _PART = re.compile(r"[^=]+(?:=+\Z)?")
+# What leads up to a string that is part of a web address, not of its query.
+_ADDRESS = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s?#\"'<>]*\Z")
+# Stretches of a string that a word or number may be: words are long, while random characters change kind all the time.
+_STRETCH = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _SHORTEST = 20
 _AROUND = 200
 _NEAR = 40
@@ -63,11 +73,19 @@ def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompress
     return 8 * (len(compressor.compress(whole)) - len(compressor.compress(without))) / (end - start)
 
 
+def _is_path(text: str, start: int, end: int) -> bool:
+    """Whether the string is a web address, a file path, or words joined by slashes."""
+    if _ADDRESS.search(text, max(0, start - _AROUND), start):
+        return True
+    stretches = _STRETCH.findall(text, start, end)
+    return "/" in text[start:end] and sum(map(len, stretches)) >= 3 * len(stretches)
+
+
 def found(text: str | None, compressor: zstandard.ZstdCompressor, novelty: float = 4.0) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret, in order; kinds are positions in ``KINDS``, ends are exclusive.
 
     Matches of one pattern do not overlap. A novel string is reported only if
-    no pattern's span touches it. In ``NAME=value`` the name is context, and
+    no pattern's span touches it, and it is no path or web address. In ``NAME=value`` the name is context, and
     only the value is measured. A null text has no secrets.
     """
     text = text or ""
@@ -77,13 +95,16 @@ def found(text: str | None, compressor: zstandard.ZstdCompressor, novelty: float
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
+    if "PRIVATE KEY" in text:
+        spans += [(m.start(), 4, m.end()) for m in _PRIVATE_KEY.finditer(text)]
     spans.sort()
 
     def is_novel(context: int, start: int, end: int) -> bool:
         string = text[start:end]
         return bool(
             len(string) >= _SHORTEST and re.search("[0-9]", string) and re.search("[A-Za-z]", string)
-            and _SENSITIVE.search(text, max(0, context), start) and _novelty(text, start, end, compressor) >= novelty
+            and _SENSITIVE.search(text, max(0, context), start) and not _is_path(text, start, end)
+            and _novelty(text, start, end, compressor) >= novelty
         )
 
     novel, ahead, covered = [], 0, 0
@@ -113,7 +134,7 @@ def secrets(docs: DataFrame, novelty: float = 4.0, redact: str | None = None) ->
 
     ``docs`` needs ``text``. With ``redact``, every span in the text is replaced
     by that string, spans that touch or overlap by one. Null and empty texts
-    stay as they are and have no secrets. A column named ``secrets`` is
+    stay as they are and have no secrets, and repeated rows get equal results. A column named ``secrets`` is
     replaced, and other columns pass through untouched.
     """
     docs = docs.drop("secrets")
@@ -147,10 +168,13 @@ def redacted(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
 
 
 def without_secrets(docs: DataFrame, mark: str = "[removed]") -> DataFrame:
-    """The documents with every secret in their text replaced by ``mark``, and ``n_chars`` kept true to the text."""
-    clean = secrets(docs, redact=mark)
-    changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", changed).select(*docs.columns)
+    """The documents with every secret in their text replaced by ``mark``, and ``n_chars``, if there is one, kept true to the text."""
+    # The columns go along in a struct, so none can clash with the result's.
+    clean = secrets(docs.select("text", F.struct(*docs.columns).alias("document")), redact=mark)
+    changed = F.size("secrets") > 0
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text").cast("long")).otherwise(F.col("document")["n_chars"])
+           if "n_chars" in docs.columns else None}
+    return clean.select(*[(new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark, tables_dir: str) -> DataFrame:
@@ -159,7 +183,7 @@ def document_secrets(spark, tables_dir: str) -> DataFrame:
     shown = "s -> concat_ws(':', s.kind, s.start, s.end)"
     return secrets(docs).select(
         "doc_id",
-        *[F.expr(f"CAST(size(filter(secrets, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in KINDS[:3]],
-        F.expr(f"sha2(array_join(transform(filter(secrets, s -> s.kind != 'novel'), {shown}), ','), 256)").alias("base_sha256"),
+        *[F.expr(f"CAST(size(filter(secrets, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in FORMS],
+        F.expr(f"sha2(array_join(transform(filter(secrets, s -> s.kind IN ('assign', 'access', 'hex')), {shown}), ','), 256)").alias("base_sha256"),
         F.expr(f"array_join(transform(secrets, {shown}), ',')").alias("spans"),
     )

@@ -144,8 +144,8 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is the language with the largest share, ``score`` that share,
     and ``shares`` holds all languages of the text. Only the text is looked at.
     A null text, one without a letter, and any text under a model without
-    languages give ``und``, score 0 and no shares. The results replace columns
-    of those names.
+    languages give ``und``, score 0 and no shares. Repeated rows get equal
+    results. The results replace columns of those names.
     """
     docs = docs.drop("lang_pred", "score", "shares")
     kept = [c for c in docs.columns if c != "text"]
@@ -168,17 +168,32 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(named, docs.selectExpr(*[f"`{c}`" for c in kept], *added).schema)
 
 
-def recognised(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns.
+def with_noise(model: LanguageModel) -> LanguageModel:
+    """The model with one more language, ``und``, in which all trigrams are equally frequent.
 
-    Texts that are null or have no letter are left out. Languages are learned
-    from the documents' own ``lang``; if none has one, all texts with letters stay.
+    Text in a language that was not learned, and text in none, is likelier
+    under it than under any learned language.
+    """
+    if not model.languages:
+        return model
+    return LanguageModel([*model.languages, UNDETERMINED], np.column_stack([model.frequencies, np.full(CELLS, 1 / CELLS)]))
+
+
+def recognised(docs: DataFrame, languages: list[str] | None = None, min_share: float = 0.5) -> DataFrame:
+    """The documents written in a known language, with their own columns.
+
+    Languages are learned from the documents' own ``lang``. A document stays if
+    its main language is one of ``languages`` (default: any learned one) and
+    makes up ``min_share`` of the text or more. Texts that are null, have no
+    letter, or resemble no learned language are left out. If no document has a
+    ``lang``, all texts with letters stay.
     """
     model = learned(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identified(docs.select("text", F.struct(*docs.columns).alias("document")), model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    found = identified(docs.select("text", F.struct(*docs.columns).alias("document")), with_noise(model))
+    wanted = F.col("lang_pred").isin(model.languages if languages is None else languages)
+    return found.where(wanted & (F.col("score") >= min_share)).select("document.*")
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ them, again: "GNU Lesser General Public License" is not also the GPL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,20 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# The plain General Public License, not one of its relatives.
+_PLAIN = "(?<!affero )(?<!lesser )(?<!library )"
+
 # Licences by label: a keyword that every notice of it holds (with spaces if it is also part of common words), its names as a regular expression over
 # words, its SPDX identifiers as words, and the words of its usual address.
 LICENSES = [
+    ("agpl-1", "affero", "affero general public licen[sc]e(?: version)? v?1(?: 0)?", "agpl 1 0", "affero org oagpl"),
     ("agpl-3", "affero", "(?:gnu )?affero general public licen[sc]e(?: version)?(?: v?3(?: 0)?)?", "agpl 3 0", "gnu org licenses agpl 3 0"),
     ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version)? v?2 1", "lgpl 2 1", "gnu org licenses (?:old licenses )?lgpl 2 1"),
-    ("lgpl-2", "library general", "(?:gnu )?library general public licen[sc]e(?: version)?(?: v?2(?: 0)?)?", "lgpl 2 0", "gnu org licenses old licenses lgpl 2 0"),
+    ("lgpl-2", "general public", "(?:gnu )?(?:library general public licen[sc]e(?: version)?(?: v?2(?: 0)?)?|lesser general public licen[sc]e(?: version)? v?2(?: 0)?)", "lgpl 2 0", "gnu org licenses old licenses lgpl 2 0"),
     ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version)? v?3(?: 0)?", "lgpl 3 0", "gnu org licenses lgpl 3 0"),
-    ("gpl-1", "general public", "(?:gnu )?general public licen[sc]e(?: version)? v?1(?: 0)?", "gpl 1 0", "gnu org licenses old licenses gpl 1 0"),
-    ("gpl-2", "general public", "(?:gnu )?general public licen[sc]e(?: version)? v?2(?: 0)?", "gpl 2 0", "gnu org licenses (?:old licenses )?gpl 2 0"),
-    ("gpl-3", "general public", "(?:gnu )?general public licen[sc]e(?: version)? v?3(?: 0)?", "gpl 3 0", "gnu org licenses gpl 3 0"),
+    ("gpl-1", "general public", f"(?:gnu )?{_PLAIN}general public licen[sc]e(?: version)? v?1(?: 0)?", "gpl 1 0", "gnu org licenses old licenses gpl 1 0"),
+    ("gpl-2", "general public", f"(?:gnu )?{_PLAIN}general public licen[sc]e(?: version)? v?2(?: 0)?", "gpl 2 0", "gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3", "general public", f"(?:gnu )?{_PLAIN}general public licen[sc]e(?: version)? v?3(?: 0)?", "gpl 3 0", "gnu org licenses gpl 3 0"),
     ("gfdl", "free documentation", "(?:gnu )?free documentation licen[sc]e(?: version 1 [123])?", "gfdl 1 [123]", "gnu org licenses fdl"),
     ("apache-2", "apache", "apache(?: software)? licen[sc]e(?: version)? v?2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
     ("apache-1.1", "apache", "apache(?: software)? licen[sc]e(?: version)? v?1 1", "apache 1 1", "apache org licenses license 1 1"),
@@ -42,6 +48,7 @@ LICENSES = [
     ("bsd-0", "bsd", "(?:zero|0) clause bsd(?: licen[sc]e)?", "0bsd", "opensource org licenses 0bsd"),
     ("isc", " isc ", "isc licen[sc]e", "isc", "opensource org licenses isc"),
     ("mpl-1.1", "mozilla", "mozilla public licen[sc]e(?: version)? v?1 1", "mpl 1 1", "mozilla org mpl 1 1"),
+    ("mpl-1", "mozilla", "mozilla public licen[sc]e(?: version)? v?1(?: 0)?", "mpl 1 0", "mozilla org mpl 1 0"),
     ("mpl-2", "mozilla", "mozilla public licen[sc]e(?: version)?(?: v?2(?: 0)?)?", "mpl 2 0", "mozilla org mpl 2 0"),
     ("epl-1", "eclipse", "eclipse public licen[sc]e(?: version)?(?: v)? ?1(?: 0)?", "epl 1 0", "eclipse org legal epl v10"),
     ("epl-2", "eclipse", "eclipse public licen[sc]e(?: version)?(?:(?: v)? ?2(?: 0)?)?", "epl 2 0", "eclipse org legal epl 2 0"),
@@ -92,13 +99,20 @@ CREATIVE_COMMONS = {
     "by": "attribution",
 }
 
+# Licence texts known by their first words, as many never give their name.
+TEXTS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "source and binary", "redistribution and use in source and binary forms"),
+    ("zlib", "any purpose", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software"),
+    ("wtfpl", "just do what", "you just do what the f[a-z]+ you want to"),
+]
+
 # Notices that name no particular licence, tried last.
 GENERAL = [
     ("cc0", "commons zero", "creative commons zero(?: 1 0)?(?: universal)?"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("gpl", "general public", "(?:gnu )?general public licen[sc]e"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e"),
-    ("apache", "apache", "apache(?: software)? licen[sc]e"),
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e"),
     ("creative-commons", "creative", "creative ?commons(?: licen[sc]e)?"),
     ("public-domain", "domain", "(?:released|dedicated|placed|is|in) (?:in|to|into|the)?(?: the)? ?public domain"),
@@ -112,14 +126,23 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
 
     Each licence has a rule for its SPDX tag, its address, a notice that grants
     it, and its bare name. Tags and addresses of all licences come before
-    grants, and grants before names.
+    grants, and grants before names. A name followed by another version than the
+    licence's own is left to the rule of its family, which takes every version.
     """
     commons = [
         (f"cc-{tag}", "creative", f"creative ?commons {name}(?: (?:[1-4] [05]|international|unported|generic))*(?: licen[sc]e)?",
          f"cc {tag.replace('-', ' ')} [1-4] [05]", f"creativecommons org licenses {tag.replace('-', ' ')}(?! (?:sa|nc|nd))")
         for tag, name in CREATIVE_COMMONS.items()
     ]
-    known = LICENSES + commons
+    versioned = [(label, keyword, name, tag, address) for label, keyword, name, tag, address in LICENSES if "(?: version)?" in name]
+    own = {name: f"(?:{name})(?!(?: version)? v?[0-9]{{1,2}} )" for _, _, name, _, _ in versioned}
+    known = [(label, keyword, own.get(name, name), tag, address) for label, keyword, name, tag, address in LICENSES + commons]
+    # A family goes by its licences' label without the number.
+    families = {
+        (re.sub(r"-[0-9.]+$", "", label), keyword, name.split("(?: version)?")[0].replace("(?:library general", "(?:library|lesser) general")
+         + "(?:(?: version)? v?[0-9]{1,2}(?: [0-9]{1,2})?)?"): None
+        for label, keyword, name, _, _ in versioned
+    }
     granted = "(?:licensed|released|distributed|available|published|provided|covered|shared) (?:under|by|with)(?: the)?(?: terms of)?(?: the)? "
     return [
         *((label, "spdx", f"spdx license identifier {tag}(?: only| or later)?", 1.0) for label, _, _, tag, _ in known),
@@ -127,7 +150,8 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
         *((label, keyword, granted + name, 0.9) for label, keyword, name, _, _ in known),
         *((label, keyword, name, 0.7) for label, keyword, name, _, _ in known),
         *((f"cc-{tag}", "cc by", f"cc {tag.replace('-', ' ')}(?: [1-4] [05])?", 0.7) for tag in CREATIVE_COMMONS),
-        *((label, keyword, name, 0.4) for label, keyword, name in GENERAL),
+        *((label, keyword, words, 0.8) for label, keyword, words in TEXTS),
+        *((label, keyword, name, 0.4) for label, keyword, name in [*families, *GENERAL]),
     ]
 
 
@@ -166,13 +190,15 @@ def scanned(docs: DataFrame) -> DataFrame:
     places, first_word, last_word) for the phrases in ``PHRASES`` whose words
     stand in a row somewhere; words count from 0. ``notices`` is an array of
     (label, places, certainty), one for each signature rule that matched. Null
-    and empty texts have no words, phrases or notices. The results replace
-    columns of those names.
+    and empty texts have no words, phrases or notices, and repeated rows get
+    equal results. The results replace columns of those names.
 
     Everything is a row-wise expression, so documents are neither shuffled nor
     gathered, and a long text costs time in proportion to its length.
     """
     docs = docs.drop("n_words", "phrases", "notices")
+    # The columns go along in a struct, so none can clash with those needed here.
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
     text = F.coalesce(F.col("text"), F.lit(""))
     # Each word in lower case between single spaces.
     words = F.translate(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), _GAP, " "), _UPPER, _UPPER.lower())
@@ -193,10 +219,10 @@ def scanned(docs: DataFrame) -> DataFrame:
         done -> done.notices))"""
     phrases = ", ".join(_places(*phrase) for phrase in PHRASES.items())
     return (
-        docs.withColumn("n_words", F.regexp_count(text, F.lit(_WORD)).cast("long"))
+        rows.withColumn("n_words", F.regexp_count(text, F.lit(_WORD)).cast("long"))
         .withColumn("words", words)
         .select(
-            *docs.columns, "n_words",
+            "document.*", "n_words",
             F.expr(f"filter(array({phrases}), p -> p.places > 0)").alias("phrases"),
             F.expr(notices).alias("notices"),
         )

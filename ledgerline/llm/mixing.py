@@ -121,12 +121,13 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
 
 
 def emitted(mix: DataFrame) -> DataFrame:
-    """The mixed corpus itself: each document as many times as ``copies`` says, numbered from 1."""
-    return mix.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    """The mixed corpus itself: each document as many times as ``copies`` says, numbered from 1 in ``copy``, which replaces a column of that name."""
+    return mix.drop("copy").where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
-    """Documents with ``text``, mixed and emitted, with their own columns and ``copy``."""
+    """Documents with ``text``, mixed and emitted, with their own columns and ``copy``, which replaces a column of that name."""
+    docs = docs.drop("copy")
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "mixing_sizes")
     return emitted(with_copies(docs, source_rates(sizes))).select(*docs.columns, "copy")
 

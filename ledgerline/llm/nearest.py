@@ -89,15 +89,18 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: i
     Both inputs hold ``id`` (long) and ``vector`` (array of long). Equal scores
     go to the smaller id, and a query with fewer candidates gets them all. A
     candidate with the query's own id takes no part, nor do null ids, null
-    vectors, vectors with a null, and pairs of different dimension. Empty
-    inputs give an empty result.
+    vectors, vectors with a null, and pairs of different dimension. Repeated
+    queries are answered once, and an id with several query vectors is asked
+    with the least of them. Repeated candidates are candidates of their own.
+    Empty inputs give an empty result.
 
     Every query has to meet every candidate, so both are packed into blocks of
     rows and the blocks are paired. What is paired is one row per block, and
     each pair of blocks returns at most ``k`` rows for each query.
     """
     usable = "id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
-    asked = stored(_blocks(queries.where(usable).select("id", "vector"), block_rows), "search_queries")
+    asked = queries.where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = stored(_blocks(asked, block_rows), "search_queries")
     given = stored(_blocks(candidates.where(usable).select("id", "vector"), block_rows), "search_vectors")
     pairs = given.crossJoin(asked.select(F.col("dimension").alias("q_dimension"), F.col("ids").alias("q_ids"),
                                          F.col("values").alias("q_values")))

@@ -105,6 +105,25 @@ def fitted(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: i
     return model
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0, least: int = 20) -> float:
+    """The share of good documents among unlabelled ones, told from trusted and unlabelled documents alone.
+
+    A classifier is fitted on one half of both sets. In the other half, the part
+    of unlabelled documents above a threshold is at least the prior times the
+    part of trusted ones there. The threshold at which the two come closest
+    gives the prior. Thresholds keep half of the trusted documents or more, so
+    that chance has little say. With fewer than ``least`` documents in either
+    set, the prior is 0.5.
+    """
+    if min(len(positive), len(unlabelled)) < least:
+        return 0.5
+    scorer = fitted(positive[::2], unlabelled[::2], 0.5, seed=seed)
+    trusted, others = np.sort(scorer.scores(positive[1::2])), np.sort(scorer.scores(unlabelled[1::2]))
+    thresholds = trusted[:len(trusted) // 2 + 1]
+    above = lambda scores: 1 - np.searchsorted(scores, thresholds) / len(scores)
+    return float(np.clip((above(others) / above(trusted)).min(), 0.01, 0.99))
+
+
 def described(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` replaced by its ``features``."""
     kept = [c for c in docs.columns if c not in ("text", "features")]
@@ -123,16 +142,15 @@ def learned(rows: DataFrame, labels: DataFrame, per_class: int = 10000, seed: in
     """Fit on about ``per_class`` trusted and ``per_class`` unlabelled documents; held-out ones teach nothing.
 
     ``rows`` holds ``doc_id`` and ``features``, ``labels`` holds ``doc_id`` and
-    ``quality``. The prior is the share of good documents among labelled ones.
+    ``quality``, of which only 1 is looked at: bad documents need no labels.
     """
-    known = labelled_ids(labels, "quality", per_class, seed)
-    sizes = {r["label"]: r["size"] for r in known.groupBy("label").agg(F.sum(1 / F.col("share")).alias("size")).collect()}
-    prior = sizes.get(1, 0.0) / sum(sizes.values()) if sizes else 0.5
+    known = labelled_ids(labels.where("quality = 1"), "quality", per_class, seed)
     training = rows.where(~held_out())
     share = per_class / max(1, training.count())
-    trusted = training.join(known.where("label = 1").select("doc_id"), "doc_id").select("features").collect()
+    trusted = training.join(known.select("doc_id"), "doc_id").select("features").collect()
     others = training.where(unit_draw("doc_id", seed=seed + 1) < share).select("features").collect()
-    return fitted(*(np.array([r[0] for r in sample]).reshape(len(sample), len(features(""))) for sample in (trusted, others)), prior)
+    samples = [np.array([r[0] for r in sample]).reshape(len(sample), len(features(""))) for sample in (trusted, others)]
+    return fitted(*samples, estimated_prior(*samples))
 
 
 def scored(rows: DataFrame, model: QualityModel) -> DataFrame:

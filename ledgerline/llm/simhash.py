@@ -146,14 +146,16 @@ def deduplicated(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distan
 
     A null id comes last. Of rows that share id and text, one stays.
     """
+    # The columns go along in a struct, so none can clash with those needed here.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
     key = F.md5(F.encode(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"), "UTF-8"))
     groups = near_duplicates(docs.select("doc_id", "text", key.alias("row_key")), shingle_words, max_distance)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     kept = stored(groups.groupBy("component").agg(first).select(F.col("first.row_key").alias("kept_key")), "simhash_kept")
     return (
-        docs.withColumn("row_key", key).join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+        rows.withColumn("row_key", key).join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
         .withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
-        .where("copy = 1").select(*docs.columns)
+        .where("copy = 1").select("document.*")
     )
 
 

@@ -41,17 +41,19 @@ def with_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFra
 
     Among equal payloads of at least ``smallest`` bytes the largest ``page_id``
     is the response. Copies are counted by digest before they are joined back,
-    so a payload with very many copies costs one row per task.
+    so a payload with very many copies costs one row per task. A column named
+    ``refers_to`` is replaced.
     """
+    pages = pages.drop("refers_to")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keyed = pages.withColumn("payload_key", F.when(F.length(payload) >= smallest, F.sha1(payload)))
+    keyed = pages.select(F.struct(*pages.columns).alias("page"), "page_id", F.when(F.length(payload) >= smallest, F.sha1(payload)).alias("payload_key"))
     holders = stored(
         keyed.where("payload_key IS NOT NULL").groupBy("payload_key")
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).where("copies > 1").drop("copies"),
         "warc_repeated",
     )
     return keyed.join(holders, "payload_key", "left").select(
-        *pages.columns, F.when(F.col("page_id") != F.col("holder"), F.col("holder")).alias("refers_to")
+        "page.*", F.when(F.col("page_id") != F.col("holder"), F.col("holder")).alias("refers_to")
     )
 
 

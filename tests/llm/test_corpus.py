@@ -152,3 +152,23 @@ def test_pipeline_stages_keep_columns_and_apply_decisions(spark, tmp_path):
     changed = docs.where("doc_id = 2").first()
     assert changed["text"].endswith(" [removed]") and changed["n_chars"] == len(changed["text"])
     assert set(corpus_pipeline.run(spark, str(tmp_path)).columns) == {*docs.columns, "copy"}
+
+
+def test_texts_in_no_known_language_are_dropped(spark):
+    draw = random.Random(12)
+    words = {"aa": "lorem bade cofi dagu hela mino poru".split(), "bb": "xyst qort zwep vrix kwuz blomf".split()}
+    text = lambda lang, n: " ".join(draw.choice(words[lang]) for _ in range(n))
+    rows = [(i, lang, text(lang, draw.choice([4, 50])), "clash") for i in range(60) for lang in words]
+    junk = ["".join(draw.choices("ghjknptuvy", k=6)) for _ in range(40)]
+    rows += [(900, "aa", "ghjk tyvn puhg", "clash"), (901, None, " ".join(junk), "clash"), (902, "aa", f"{text('aa', 40)} {text('bb', 15)}", "clash")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, lang_pred string")
+    kept = language.recognised(docs)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(r[0] for r in rows if r[0] not in (900, 901))
+    assert {r["lang"] for r in language.recognised(docs, ["bb"]).collect()} == {"bb"}
+    assert 902 not in {r["doc_id"] for r in language.recognised(docs, min_share=0.9).collect()}
+
+
+def test_a_short_item_leaks_only_as_a_whole_text(spark):
+    docs = spark.createDataFrame([(1, "Paris is a large city in France"), (2, "paris!"), (3, "We met in Paris")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris")], "item_id long, text string")
+    assert {r["doc_id"] for r in contamination.clean(docs, items).collect()} == {1, 3}

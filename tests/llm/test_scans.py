@@ -8,7 +8,7 @@ import random
 import numpy as np
 import zstandard
 
-from ledgerline.llm import credentials, licenses, nearest, quality, toxicity, warc
+from ledgerline.llm import contamination, credentials, licenses, mixing, nearest, quality, simhash, toxicity, warc
 from ledgerline.llm.storage import held_out
 
 
@@ -141,3 +141,120 @@ def test_archives_round_trip(spark, tmp_path):
     assert [(got[i]["record_type"], got[i]["refers_to"]) for i in (1, 2, 3)] == [("revisit", 2), ("response", None), ("response", None)]
     assert warc.read(index.where("page_id = 3")).count() == 1
     assert warc.written(warc.with_revisits(pages.limit(0)), f"file://{tmp_path}/none").count() == 0
+
+
+def _labels(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licenses.scanned(docs).collect(), key=lambda r: r["doc_id"])
+    return [sorted({n["label"] for n in r["notices"]}) for r in rows]
+
+
+def test_every_version_of_a_license_gets_its_own_label(spark):
+    want = {
+        "GNU Lesser General Public License version 2": "lgpl-2", "GNU Lesser General Public License v2.1": "lgpl-2.1",
+        "GNU Lesser General Public License version 3": "lgpl-3", "GNU Lesser General Public License, version 7": "lgpl",
+        "GNU Library General Public License": "lgpl-2", "GNU General Public License v1": "gpl-1", "General Public License version 2.0": "gpl-2",
+        "GNU General Public License, Version 3": "gpl-3", "GNU General Public License v4": "gpl", "GNU General Public License": "gpl",
+        "Affero General Public License, version 1": "agpl-1", "GNU Affero General Public License v3.0": "agpl-3",
+        "GNU Affero General Public License version 9": "agpl", "Mozilla Public License 1.0": "mpl-1", "Mozilla Public License 1.1": "mpl-1.1",
+        "Mozilla Public License version 2.0": "mpl-2", "Mozilla Public License 5": "mpl", "Apache License 1.0": "apache-1",
+        "Apache Software License 1.1": "apache-1.1", "Apache License 2.0": "apache-2", "Apache License 8": "apache",
+        "Eclipse Public License 1.0": "epl-1", "Eclipse Public License - v 2.0": "epl-2", "Eclipse Public License 6": "epl",
+        "Artistic License 1.0": "artistic-1", "Artistic License 2.0": "artistic-2", "Artistic License 7": "artistic",
+        "Licensed under the GNU Lesser General Public License version 2": "lgpl-2",
+        "GNU General Public License version 2 2007 Example": "gpl-2",
+    }
+    assert dict(zip(want, _labels(spark, list(want)))) == {text: [label] for text, label in want.items()}
+
+
+def test_license_texts_that_do_not_name_their_license(spark):
+    want = {
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "This is free and unencumbered software released": "unlicense",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    }
+    assert _labels(spark, list(want)) == [[label] for label in want.values()]
+
+
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+        credentials.IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
+def test_private_keys_are_found_from_first_to_last_line():
+    # Random lines made up for this test, not keys.
+    draw = random.Random(9)
+    lines = ["".join(draw.choices("ABCDEFGHIJabcdefghij0123456789+/", k=64)) for _ in range(25)]
+    for kind in ("RSA PRIVATE KEY", "PRIVATE KEY", "ENCRYPTED PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        block = "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+        text = f"my key:\n{block}\nthat was it"
+        spans = credentials.found(text, _compressor())
+        assert (8, 4, 8 + len(block)) in spans and credentials.redacted(text, spans, "*") == "my key:\n*\nthat was it"
+        cut = text[:8 + len(block) // 2]
+        assert credentials.redacted(cut, credentials.found(cut, _compressor()), "*").replace("*", "")[:8] == "my key:\n"
+        assert len(credentials.redacted(cut, credentials.found(cut, _compressor()), "*")) < 80
+    assert credentials.found("-----BEGIN PUBLIC KEY-----\nabc\n-----END PUBLIC KEY-----", _compressor()) == []
+
+
+def test_paths_and_addresses_are_no_secrets():
+    paths = """login at https://example.com/auth/realms/master2/protocol/openid-connect
+    see keys in /static/keyboard/layouts/v2/azerty
+    private key file /home/user1/projects/service/config/keys
+    token docs: https://docs.example.org/api/v1/reference/tokens/overview
+    auth module src/main/java/org/example/auth/Provider2
+    session store /var/lib/php7/sessions/archive
+    signing guide https://example.net/a1b2c3/guides/2024/05/signing-releases
+    the secret is in kubernetes/overlays/production2/secrets
+    cookie policy www/pages/legal2/cookies/accepted
+    certificate at /etc/letsencrypt/live/example1/fullchain
+    key words: reading/writing/listening/speaking4
+    ssh config /usr/share/doc/openssh9/examples/config
+    api client lib/python3/site-packages/requests/sessions
+    credentials helper C/Users/Public/Documents2/Helper
+    key path node_modules/keycloak/dist/index2/main
+    private use assets/images/icons/arrow24/left
+    authors list docs/contributors/2023/December/list
+    login page templates/account/login/form2/fields
+    secret santa lists/2022/office/berlin/participants
+    token list tests/fixtures/tokens/expected1/output
+    key https://cdn.example.com/libs/5f2a9c81e7/keyboard.min""".splitlines()
+    assert len(paths) > 20 and {line: credentials.found(line, _compressor()) for line in paths} == {line: [] for line in paths}
+    # Made up for this test: a random value keeps being found although it holds slashes.
+    assert credentials.found("the key is q7Zt9KpX2m/b4LrW8sNdH3/YfJ6gTeRa5", _compressor()) == [(11, 3, 44)]
+
+
+def test_quality_needs_no_bad_labels(spark):
+    draw = random.Random(14)
+    good, bad = _texts(draw, 500), [f"{t[:5]} " * 80 for t in _texts(draw, 200)]
+    docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    described = quality.described(docs)
+    model = quality.learned(described, spark.createDataFrame([(i, 1) for i in range(250)], "doc_id long, quality int"))
+    got = quality.scored(described, model).where(held_out()).collect()
+    assert np.mean([(r["score"] >= 0.7) == (r["doc_id"] < 500) for r in got]) > 0.95
+
+
+def test_repeated_queries_are_answered_once(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(8)], "id long, vector array<long>")
+    asked = rows.where("id = 7")
+    assert sorted(nearest.nearest(asked.union(asked), rows, 5).collect()) == sorted(nearest.nearest(asked, rows, 5).collect())
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["words", "copy", "row_key", "leaked", "digest", "document", "secrets", "refers_to", "holder", "page", "text_words", "payload_key", "lang_pred"]
+    schema = "doc_id long, text string, source string, page_id long, html string, " + ", ".join(f"{n} string" for n in names)
+    row = ("plain words of a text", "s", 1, "<p>", *names)
+    docs = spark.createDataFrame([(1, *row), (2, *row)], schema)
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    results = {
+        "licenses": (licenses.scanned(docs), 2), "simhash": (simhash.deduplicated(docs), 1), "contamination": (contamination.clean(docs, items), 2),
+        "credentials": (credentials.without_secrets(docs), 2), "mixing": (mixing.mixed_corpus(docs), None), "warc": (warc.with_revisits(docs), 2),
+    }
+    replaced = {"mixing": {"copy"}, "warc": {"refers_to"}}
+    for name, (result, count) in results.items():
+        rows = result.collect()
+        assert len(set(result.columns)) == len(result.columns) >= len(docs.columns), name
+        assert count is None or len(rows) == count, name
+        assert all(r[c] == c for r in rows for c in set(names) - replaced.get(name, set())), name
+        assert {"licenses": licenses.scanned, "simhash": simhash.deduplicated, "mixing": mixing.mixed_corpus, "warc": warc.with_revisits,
+                "credentials": credentials.without_secrets, "contamination": lambda d: contamination.clean(d, items)}[name](docs.limit(0)).count() == 0
