@@ -104,7 +104,7 @@ def proportions(counts: np.ndarray, frequencies: np.ndarray, rounds: int = 40, s
     ``counts`` holds the text's trigrams and ``frequencies`` their rows in the model.
     """
     shares = np.full(frequencies.shape[1], 1 / frequencies.shape[1])
-    for _ in range(rounds if len(shares) > 1 else 0):
+    for _ in range(rounds if len(shares) > 1 and len(counts) else 0):
         before = shares
         shares = shares * ((counts / (frequencies @ shares)) @ frequencies) / counts.sum()
         if np.abs(shares - before).max() < settled:
