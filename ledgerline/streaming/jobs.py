@@ -1,7 +1,7 @@
 """Streaming maintenance of the fact table and of the deduplicated quote table.
 
 Both read their source as a file stream, checkpoint progress in the shared
-folder, and upsert every micro-batch into a snapshot table (see
+folder, and append every micro-batch's winners to a table (see
 ``snapshots``). Winners are chosen by order-independent rules (highest seq;
 latest receipt, then greatest value), so the table after the whole input
 equals the batch job's result however the input is split into micro-batches,
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.facts import FACT_COLUMNS, latest_per_key, parse_cells, rejects_of
 from ledgerline.operators.market import dedup_quotes
-from ledgerline.streaming.snapshots import merge_into, read_latest
+from ledgerline.streaming.snapshots import append, read_latest
 
 CELLS_SCHEMA = (
     "batch_id bigint, seq bigint, company_id bigint, statement string, parameter string, period_label string, "
@@ -46,7 +46,7 @@ def run_facts_stream(spark: SparkSession, source: str, store: str, files_per_tri
         # Two outputs from one batch: parse once and keep the parsed rows for both writes.
         parsed = parse_cells(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merge_into(parsed.select(*FACT_COLUMNS, "reason"), batch_id, f"{store}/facts", FACTS_SCHEMA, latest_per_key)
+            append(parsed.select(*FACT_COLUMNS, "reason"), batch_id, f"{store}/facts", FACTS_SCHEMA, latest_per_key)
             rejects_of(parsed).write.mode("overwrite").parquet(f"{store}/rejects/batch={batch_id}")
         finally:
             parsed.unpersist()
@@ -58,7 +58,7 @@ def run_facts_stream(spark: SparkSession, source: str, store: str, files_per_tri
 
 
 def current_facts(spark: SparkSession, store: str) -> DataFrame:
-    return read_latest(spark, f"{store}/facts", FACTS_SCHEMA).select(*FACT_COLUMNS)
+    return read_latest(spark, f"{store}/facts", FACTS_SCHEMA, latest_per_key).select(*FACT_COLUMNS)
 
 
 def _dedup_merge(rows: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def run_quotes_stream(spark: SparkSession, source: str, store: str, files_per_tr
     """Keep one current row per (company, series, day) in ``store/quotes``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("company_id", "series", "trade_date", "value", "received_at")
-        merge_into(rows, batch_id, f"{store}/quotes", QUOTES_SCHEMA, _dedup_merge)
+        append(rows, batch_id, f"{store}/quotes", QUOTES_SCHEMA, _dedup_merge)
 
     stream = _file_stream(spark, source, QUOTES_SCHEMA, files_per_trigger, glob)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{store}/_checkpoint")
@@ -79,7 +79,7 @@ def run_quotes_stream(spark: SparkSession, source: str, store: str, files_per_tr
 
 
 def current_quotes(spark: SparkSession, store: str) -> DataFrame:
-    return read_latest(spark, f"{store}/quotes", QUOTES_SCHEMA)
+    return read_latest(spark, f"{store}/quotes", QUOTES_SCHEMA, _dedup_merge)
 
 
 def drained(query) -> None:

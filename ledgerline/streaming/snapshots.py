@@ -1,14 +1,13 @@
-"""A table kept in buckets, of which a streaming micro-batch rewrites only those it touches.
+"""A table to which every streaming micro-batch appends its winners; readers pick the winners over all batches.
 
-``foreachBatch`` merges each batch with the current rows of the buckets its keys
-fall in, and writes these buckets to a new folder. A manifest per batch then
-lists the folder of every bucket. Readers follow the newest complete manifest
-(it has a ``_SUCCESS`` marker), so they never see half a batch. A batch that is
-run again after a crash starts from the same predecessor, or is skipped if its
-manifest is complete, so nothing is lost or applied twice.
+A batch costs what it brings, however large the table is. Each one writes a
+folder of its own, which counts once Spark has marked it complete, so readers
+never see half a batch, and what a stopped batch left is passed over. A batch
+that is run again is skipped if it was complete.
 
-Nothing is overwritten or removed. Folders that no recent manifest names can be
-deleted once their readers are done.
+Now and then a batch writes the whole table instead, so readers have few folders
+to merge. Nothing is overwritten or removed. Folders older than the last whole
+one can be deleted once their readers are done.
 """
 
 from __future__ import annotations
@@ -17,59 +16,43 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.sources.paths import exists, list_dirs
 
-# Fixed for the life of a table.
-BUCKETS = 64
+# Batches after which the table is written as a whole again.
+REBUILD_AFTER = 32
+_WHOLE = "whole"
 
+Merge = Callable[[DataFrame], DataFrame]
 
-def _manifests(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Path of each batch's complete manifest."""
-    found = {}
-    for name in list_dirs(spark, f"{table_dir}/manifests"):
-        if exists(spark, f"{table_dir}/manifests/{name}/_SUCCESS"):
-            found[int(name.split("-")[0])] = f"{table_dir}/manifests/{name}"
-    return found
 
+def _complete(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the complete batches in order: number, a part that is unique, and whether it holds the whole table."""
+    return [name for name in sorted(list_dirs(spark, table_dir)) if exists(spark, f"{table_dir}/{name}/_SUCCESS")]
 
-def _folders(spark: SparkSession, manifest: str | None) -> dict[int, str]:
-    """The folder of each bucket that has rows, at most ``BUCKETS`` entries."""
-    if manifest is None:
-        return {}
-    return dict(spark.read.schema("bucket int, folder string").parquet(manifest).collect())
 
+def _current(spark: SparkSession, table_dir: str, schema: str) -> tuple[DataFrame | None, int]:
+    """Rows of the last whole table and of the batches since, and the number of their folders."""
+    names = _complete(spark, table_dir)
+    wholes = [i for i, name in enumerate(names) if name.endswith(_WHOLE)]
+    names = names[wholes[-1] if wholes else 0:]
+    return (spark.read.schema(schema).parquet(*[f"{table_dir}/{name}" for name in names]) if names else None), len(names)
 
-def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+
+def read_latest(spark: SparkSession, table_dir: str, schema: str, merge: Merge) -> DataFrame:
     """The table after the last complete batch."""
-    manifests = _manifests(spark, table_dir)
-    folders = _folders(spark, manifests[max(manifests)] if manifests else None)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{table_dir}/{folder}" for folder in folders.values()))
+    rows, _ = _current(spark, table_dir, schema)
+    return spark.createDataFrame([], schema) if rows is None else merge(rows)
 
 
-def merge_into(batch: DataFrame, batch_id: int, table_dir: str, schema: str,
-               merge: Callable[[DataFrame], DataFrame], key: str = "company_id") -> None:
-    """Make the table ``merge(table ∪ batch)``; ``merge`` must treat rows of different ``key`` apart."""
+def append(batch: DataFrame, batch_id: int, table_dir: str, schema: str, merge: Merge) -> None:
+    """Add ``merge(batch)`` to the table. Merging winners of several batches must give the winners of all their rows."""
     spark = batch.sparkSession
-    manifests = _manifests(spark, table_dir)
-    if batch_id in manifests:
+    if any(int(name.split("-")[0]) == batch_id for name in _complete(spark, table_dir)):
         return
-    folders = _folders(spark, manifests[max(manifests)] if manifests else None)
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
-    touched = [row["bucket"] for row in batch.select(bucket).distinct().collect()]
-    current = [f"{table_dir}/{folders[b]}" for b in touched if b in folders]
-    rows = batch
-    if current:
-        rows = spark.read.schema(schema).parquet(*current).unionByName(batch, allowMissingColumns=True)
-    attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    # Rebalancing puts a bucket into one file, or into several if it is large.
-    merged = merge(rows).select("*", bucket).hint("rebalance", F.col("bucket"))
-    merged.write.partitionBy("bucket").parquet(f"{table_dir}/buckets/{attempt}")
-    for name in list_dirs(spark, f"{table_dir}/buckets/{attempt}"):
-        if name.startswith("bucket="):
-            folders[int(name.removeprefix("bucket="))] = f"buckets/{attempt}/{name}"
-    manifest = spark.createDataFrame(list(folders.items()), "bucket int, folder string")
-    manifest.coalesce(1).write.parquet(f"{table_dir}/manifests/{attempt}")
+    stored, parts = _current(spark, table_dir, schema)
+    rebuild = parts >= REBUILD_AFTER
+    rows = merge(batch)
+    if rebuild:
+        rows = merge(stored.unionByName(rows.select(*stored.columns)))
+    rows.write.parquet(f"{table_dir}/{batch_id:012d}-{uuid.uuid4().hex[:12]}-{_WHOLE if rebuild else 'part'}")

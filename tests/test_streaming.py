@@ -83,34 +83,41 @@ def _latest_per_key(rows):
     return rows.groupBy("company_id").agg(F.max("value").alias("value"))
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
-    table, schema = tempfile.mkdtemp(prefix="buckets-"), "company_id long, value long"
+def test_a_batch_writes_only_what_it_brings(spark, monkeypatch):
+    table, schema = tempfile.mkdtemp(prefix="batches-"), "company_id long, value long"
 
     def merge(batch_id, rows):
-        snapshots.merge_into(spark.createDataFrame(rows, schema), batch_id, table, schema, _latest_per_key)
-        return dict(snapshots.read_latest(spark, table, schema).collect())
+        snapshots.append(spark.createDataFrame(rows, schema), batch_id, table, schema, _latest_per_key)
+        return dict(snapshots.read_latest(spark, table, schema, _latest_per_key).collect())
 
-    assert snapshots.read_latest(spark, table, schema).count() == 0
+    def written(batch_id):
+        folders = [d for d in os.listdir(table) if d.startswith(f"{batch_id:012d}-")]
+        assert len(folders) == 1
+        return spark.read.parquet(f"{table}/{folders[0]}").count()
+
+    assert snapshots.read_latest(spark, table, schema, _latest_per_key).count() == 0
     first = {i: 1 for i in range(200)}
     assert merge(0, list(first.items())) == first
-    assert merge(1, [(5, 9), (1000, 3)]) == {**first, 5: 9, 1000: 3}
-    rewritten = [d for d in os.listdir(f"{table}/buckets") if d.startswith(f"{1:012d}-")]
-    assert len(rewritten) == 1
-    assert 1 <= sum(n.startswith("bucket=") for n in os.listdir(f"{table}/buckets/{rewritten[0]}")) <= 2
+    assert merge(1, [(5, 9), (5, 2), (1000, 3)]) == {**first, 5: 9, 1000: 3}
+    assert written(1) == 2
     # A batch that was already applied changes nothing when it is run again.
     assert merge(1, [(5, 50)]) == {**first, 5: 9, 1000: 3}
+    # After some batches the whole table is written, and later reads start from there.
+    monkeypatch.setattr(snapshots, "REBUILD_AFTER", 2)
+    assert merge(2, [(6, 4)]) == {**first, 5: 9, 1000: 3, 6: 4} and written(2) == 201
+    assert merge(3, [(6, 3), (7, 8)]) == {**first, 5: 9, 1000: 3, 6: 4, 7: 8} and written(3) == 2
 
 
-def test_a_batch_that_stopped_before_its_manifest_is_applied_once(spark):
-    table, schema = tempfile.mkdtemp(prefix="buckets-"), "company_id long, value long"
+def test_a_batch_that_stopped_half_way_is_applied_once(spark):
+    table, schema = tempfile.mkdtemp(prefix="batches-"), "company_id long, value long"
 
     def total(rows):
         return rows.groupBy("company_id").agg(F.sum("value").alias("value"))
 
-    snapshots.merge_into(spark.createDataFrame([(1, 1)], schema), 0, table, schema, total)
-    # What an interrupted batch leaves behind: bucket files that no manifest names.
-    spark.createDataFrame([(1, 100)], schema).write.parquet(f"{table}/buckets/{1:012d}-stopped/bucket=0")
-    os.makedirs(f"{table}/manifests/{1:012d}-stopped")
-    assert snapshots.read_latest(spark, table, schema).collect() == [(1, 1)]
-    snapshots.merge_into(spark.createDataFrame([(1, 10)], schema), 1, table, schema, total)
-    assert snapshots.read_latest(spark, table, schema).collect() == [(1, 11)]
+    snapshots.append(spark.createDataFrame([(1, 1)], schema), 0, table, schema, total)
+    # What an interrupted batch leaves behind: files without Spark's mark of completion.
+    spark.createDataFrame([(1, 100)], schema).write.parquet(f"{table}/{1:012d}-stopped-part")
+    os.remove(f"{table}/{1:012d}-stopped-part/_SUCCESS")
+    assert snapshots.read_latest(spark, table, schema, total).collect() == [(1, 1)]
+    snapshots.append(spark.createDataFrame([(1, 10)], schema), 1, table, schema, total)
+    assert snapshots.read_latest(spark, table, schema, total).collect() == [(1, 11)]
