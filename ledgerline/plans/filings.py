@@ -199,7 +199,8 @@ def related_party_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     """Loaded transactions of resolved companies with name and per-company ordinal."""
     files = filings_of_kind(filings(spark, tables_dir), "rpt")
     comp = companies(spark, tables_dir)
-    rows = ops.related_party_transactions(flatten(files), files, comp).filter(F.col("company_id").isNotNull())
+    facts = flattened(spark, files, "related_party_facts")
+    rows = ops.related_party_transactions(facts, files, comp).filter(F.col("company_id").isNotNull())
     named = with_company(rows, comp, ("full_name",))
     numbered = ordinal(named, ["company_id"], ["path", "transaction_id"])
     return numbered.select(

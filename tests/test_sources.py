@@ -5,8 +5,10 @@ from __future__ import annotations
 import tracemalloc
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.sources import relational
 from ledgerline.sources.tables import read_jdbc_table
 from ledgerline.sources.xbrl import _facts_of
 
@@ -44,6 +46,27 @@ def test_jdbc_empty_table_reads_nothing(spark):
     assert df.count() == 0
 
 
+def test_rows_written_twice_are_appended_once(spark, monkeypatch):
+    url = _database(spark, [(1, "Acme", "ACM")])
+    new = spark.createDataFrame([(2, "Beta"), (2, "Beta"), (None, "Gamma")], "company_id long, full_name string").repartition(3)
+
+    def retried(*args):
+        # What Spark does when it loses an executor after its task was committed.
+        once(*args)
+        once(*args)
+
+    once = relational.staged
+    monkeypatch.setattr(relational, "staged", retried)
+    relational.append_jdbc_table(new, url, "company_detail", DRIVER, "full_name VARCHAR(100)")
+    table = read_jdbc_table(spark, url, "company_detail", properties=DRIVER)
+    assert sorted(map(tuple, table.collect()), key=str) == [(1, "Acme", "ACM"), (2, "Beta", None), (2, "Beta", None), (None, "Gamma", None)]
+
+    monkeypatch.setattr(relational, "staged", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        relational.append_jdbc_table(new, url, "company_detail", DRIVER)
+    assert table.count() == 4
+
+
 def test_nested_elements_keep_their_place_and_memory_stays_flat():
     nested = b'<a><b contextRef="1">x<!-- note --> y<c contextRef="2">z</c></b><d><e contextRef="3"> q </e></d><f contextRef="4">r</f></a>'
     assert sorted(_facts_of("p", nested))[0] == ("p", 2, "b", "1", "x y", None)
