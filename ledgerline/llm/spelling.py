@@ -1,7 +1,7 @@
 """Spelling variants of words, found through rotated words.
 
 A word is marked with a terminator and rotated so that one character comes
-last: *colour* without its *u* at the end is ``r$colo``, then ``u``. All words
+last: for the ``u`` of "colour" that gives ``r$colo``, then ``u``. All words
 that differ from it in that place alone have rotations that begin alike, and so
 has the word without the character. After sorting, such words lie side by side.
 Every group is read once, and each word is told its neighbours there.
