@@ -49,6 +49,29 @@ def pledged_shares(trades: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def invoked_pledges(trades: DataFrame, companies: DataFrame) -> DataFrame:
+    """Registered companies whose pledged shares were seized: how often, how many shares, and when last."""
+    seized = trades.filter("action = 'pledge_invocation'").groupBy("company_id").agg(
+        F.count("*").cast("int").alias("invocations"), F.sum("shares").alias("invoked_shares"), F.max("reported_on").alias("last_invoked"))
+    return companies.select("company_id", "full_name").join(seized, "company_id")
+
+
+BRIEFED_RATIOS = ["debt_to_equity", "interest_coverage", "cash_ratio"]
+
+
+def pledge_risk_brief(invoked: DataFrame, ratios: DataFrame, prices: DataFrame) -> DataFrame:
+    """Companies of ``invoked_pledges`` with their latest year's debt ratios and the price since the last seizure."""
+    latest = ratios.groupBy("company_id").agg(F.max("fiscal_year").alias("fiscal_year"), *[
+        F.max_by("value", F.when(F.col("ratio") == name, F.col("fiscal_year"))).alias(name) for name in BRIEFED_RATIOS])
+    known = prices.filter("value IS NOT NULL").join(invoked.select("company_id", "last_invoked"), "company_id")
+    moved = known.groupBy("company_id").agg(
+        F.max_by("value", F.when(F.col("trade_date") <= F.col("last_invoked"), F.col("trade_date"))).alias("price_then"),
+        F.max_by("value", "trade_date").alias("price_now"))
+    return invoked.join(latest, "company_id", "left").join(moved, "company_id", "left").select(
+        *invoked.columns, "fiscal_year", *BRIEFED_RATIOS, "price_then", "price_now",
+        F.expr("100 * (try_divide(price_now, price_then) - 1)").alias("price_change_pct"))
+
+
 def corporate_actions(actions: DataFrame, companies: DataFrame) -> DataFrame:
     """Every corporate action; ``full_name`` and ``ticker`` are NULL if its company is not registered."""
     named = companies.select("company_id", "full_name", "ticker")

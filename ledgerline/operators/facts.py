@@ -29,8 +29,8 @@ def normalize_account(c) -> F.Column:
     return F.lower(strip_ws(c))
 
 
-def parse_cells(cells: DataFrame) -> DataFrame:
-    """Typed view of raw cells: parameter, report_date, value, plus the reject reason."""
+def parse_cells(cells: DataFrame, *kept: str) -> DataFrame:
+    """Typed view of raw cells: parameter, report_date, value, plus the reject reason and the columns ``kept``."""
     parsed = with_amounts(with_periods(cells, "period_label", fiscal="report_date"), "value_text",
                           accounting="value", reason="_amount_reason")
     reason = F.when(F.col("report_date").isNull(), F.lit("unreadable_period")).otherwise(F.col("_amount_reason"))
@@ -45,6 +45,7 @@ def parse_cells(cells: DataFrame) -> DataFrame:
         "period_label",
         "value_text",
         reason.alias("reason"),
+        *kept,
     )
 
 
@@ -113,5 +114,24 @@ def restatements(cells: DataFrame, stretch: int = STRETCH) -> DataFrame:
     )
 
 
+def source_disagreements(cells: DataFrame, tolerance_pct: int = 1) -> DataFrame:
+    """Figures on which the scraped sources' latest cells differ by more than ``tolerance_pct`` of the larger one.
+
+    ``unit_shift`` is n where one figure is 10^n times the other, to the same
+    tolerance: most likely a mistaken unit, not a real difference. ``cells``
+    needs ``source``.
+    """
+    order = F.when(F.col("reason").isNull(), F.col("seq"))
+    by_source = parse_cells(cells, "source").groupBy(*FACT_KEY, "source").agg(F.max_by("value", order).alias("value"), F.max(order).alias("seq"))
+    ranges = by_source.filter("seq IS NOT NULL").groupBy(*FACT_KEY).agg(
+        F.count("*").cast("int").alias("n_sources"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    sized = ranges.selectExpr("*", "greatest(abs(lowest), abs(highest)) AS larger", "least(abs(lowest), abs(highest)) AS smaller")
+    apart = sized.filter(f"n_sources > 1 AND (highest - lowest) * 100 > larger * {tolerance_pct}").selectExpr(
+        "*", "CASE WHEN sign(lowest) = sign(highest) AND smaller > 0 THEN CAST(round(log10(double(larger) / double(smaller))) AS int) END AS shift")
+    shifted = "smaller * CAST(pow(10, shift) AS decimal(28,0))"
+    return apart.select(*FACT_KEY, "n_sources", "lowest", "highest", F.expr(
+        f"CASE WHEN shift >= 1 AND abs(larger - {shifted}) * 100 <= {shifted} * {tolerance_pct} THEN shift END").alias("unit_shift"))
+
+
 def with_fiscal_year(facts: DataFrame) -> DataFrame:
     return facts.withColumn("fiscal_year", F.year(F.add_months("report_date", 9)).cast("int"))

@@ -9,7 +9,7 @@ ordering masked to the element, so every record pivots in one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -151,6 +151,29 @@ def governance_table(facts: DataFrame, loaded: DataFrame, record_class: str) ->
     return wide.select("path", "company_id", F.col("record").cast("int"), *columns)
 
 
+def board_changes(board: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Who joined and who left each company's board between a filed quarter and the one filed before it.
+
+    ``board`` is the board composition of the filings in ``loaded`` (path,
+    company_id). A quarter is the folder below ``/cg/``, and all its filings
+    count together. Directors go by ``din`` and sit until a cessation is filed.
+    """
+    quarter = F.regexp_extract("path", "/cg/([^/]+)/", 1).alias("quarter")
+    in_order = Window.partitionBy("company_id").orderBy("quarter")
+    filed = loaded.select("company_id", quarter).filter("quarter != ''").distinct().withColumns(
+        {"previous_quarter": F.lag("quarter").over(in_order), "next_quarter": F.lead("quarter").over(in_order)})
+    seats = board.filter("din IS NOT NULL AND cessation_date IS NULL").groupBy("company_id", quarter, "din").agg(F.min("director_name").alias("director_name"))
+    # A seat takes part in two comparisons: with the quarter before, and with the one after.
+    compared = seats.join(filed, ["company_id", "quarter"]).selectExpr(
+        "company_id", "din", "director_name", """inline(array(
+            named_struct('quarter', quarter, 'previous_quarter', previous_quarter, 'change', 'joined'),
+            named_struct('quarter', next_quarter, 'previous_quarter', quarter, 'change', 'left')))""",
+    ).filter("quarter IS NOT NULL AND previous_quarter IS NOT NULL")
+    return compared.groupBy("company_id", "quarter", "din", "previous_quarter").agg(
+        F.count("*").alias("n"), F.min("change").alias("change"), F.min("director_name").alias("director_name")
+    ).filter("n = 1").drop("n")
+
+
 def governance_manifest(facts: DataFrame, files: DataFrame, companies: DataFrame) -> DataFrame:
     """Per governance file: company, status (malformed, unmatched, loaded) and records per table."""
     bad = malformed_files(facts).select("path", F.lit(True).alias("malformed"))

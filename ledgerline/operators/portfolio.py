@@ -82,6 +82,41 @@ def portfolio_last_points(timeline: DataFrame, period: str = "1Y") -> DataFrame:
     return ranked.select("portfolio_id", F.date_format("month", "yyyy-MM").alias("month"), "value")
 
 
+def market_value(positions: DataFrame, owners: DataFrame, prices: DataFrame) -> DataFrame:
+    """Money invested and market value of every portfolio at each month end that has prices.
+
+    ``owners`` names the one company (``company_id``) behind a holding's
+    ``name``. Its equity positions are valued at the company's last price until
+    the month end, all others as bought. Positions are summed up by the month they
+    were opened in before they are repeated for the months they are open.
+    """
+    monthly = prices.filter("value IS NOT NULL").groupBy("company_id", F.last_day("trade_date").alias("month_end")).agg(
+        F.max_by("value", "trade_date").alias("market_price"))
+    first, last = monthly.agg(F.min("month_end"), F.max("month_end")).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+
+    def repeated(rows: DataFrame, until) -> DataFrame:
+        """A row for each month end from its own to ``until``."""
+        months = F.sequence(F.trunc("month_end", "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
+        return rows.filter(F.col("month_end") <= until).withColumn("month_end", F.explode(months)).withColumn("month_end", F.last_day("month_end"))
+
+    following = F.lead("month_end").over(Window.partitionBy("company_id").orderBy("month_end"))
+    priced = monthly.withColumn("_until", F.coalesce(F.last_day(F.add_months(following, -1)), last))
+    priced = repeated(priced, F.col("_until")).drop("_until")
+    owned = owners.select("name", F.lit("Equity").alias("asset_type"), "company_id")
+    bought = positions.filter("opened_on IS NOT NULL").join(owned, ["name", "asset_type"], "left").groupBy(
+        "portfolio_id", "company_id", F.greatest(F.last_day("opened_on"), first).alias("month_end")
+    ).agg(F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("price")).alias("invested"), F.count("*").alias("n"))
+    held = repeated(bought, last)
+    as_bought = held.filter("company_id IS NULL").withColumn("market_price", F.lit(None).cast("double"))
+    valued = held.filter("company_id IS NOT NULL").join(priced, ["company_id", "month_end"], "left").unionByName(as_bought)
+    at_market = F.col("market_price").isNotNull()
+    return valued.groupBy("portfolio_id", "month_end").agg(
+        F.sum("invested").alias("invested"),
+        F.sum(F.when(at_market, F.col("quantity") * F.col("market_price")).otherwise(F.col("invested"))).alias("market_value"),
+        F.sum(F.when(at_market, F.col("n")).otherwise(0)).cast("int").alias("n_priced"))
+
+
 def day_changes(prices: DataFrame) -> DataFrame:
     """Per company: latest price and its change from the previous trading row."""
     w = Window.partitionBy("company_id").orderBy("trade_date")

@@ -87,12 +87,22 @@ def governance_filing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_governance(spark, files, companies(spark, tables_dir), store)
 
 
-def _governance(spark: SparkSession, tables_dir: str, record_class: str) -> DataFrame:
+def _parsed_governance(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Facts of all governance filings, and path and company of those that load."""
     files = filings_of_kind(filings(spark, tables_dir), "cg")
     facts = flattened(spark, files, "governance_facts")
     manifest = ops.governance_manifest(facts, files, companies(spark, tables_dir))
-    loaded = manifest.filter(F.col("status") == "loaded")
-    return ops.governance_table(facts, loaded, record_class)
+    return facts, manifest.filter(F.col("status") == "loaded")
+
+
+def _governance(spark: SparkSession, tables_dir: str, record_class: str) -> DataFrame:
+    return ops.governance_table(*_parsed_governance(spark, tables_dir), record_class)
+
+
+def board_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directors who joined or left each board from one filed quarter to the next."""
+    facts, loaded = _parsed_governance(spark, tables_dir)
+    return ops.board_changes(ops.governance_table(facts, loaded, "CompBOD"), loaded)
 
 
 def xbrl_board_composition(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerline.plans import companies, market, statements
+from ledgerline.plans import analysis, companies, market, statements
 
 CASES = [
     ("statement_facts", statements.facts, statements.CURRENT_FACTS_SQL),
@@ -28,6 +28,9 @@ CASES = [
     ("shareholders", companies.shareholders, companies.SHAREHOLDERS_SQL),
     ("insider_trades_view", companies.insider_trades_view, companies.INSIDER_TRADES_VIEW_SQL),
     ("allocation_shares", companies.allocation_shares, companies.ALLOCATION_SHARES_SQL),
+    ("adjusted_prices", analysis.adjusted_prices, analysis.ADJUSTED_PRICES_SQL),
+    ("insider_trade_returns", analysis.insider_trade_returns, analysis.INSIDER_TRADE_RETURNS_SQL),
+    ("source_disagreements", analysis.source_disagreements, analysis.SOURCE_DISAGREEMENTS_SQL),
     ("unread_alert_counts", companies.unread_alert_counts, companies.UNREAD_ALERT_COUNTS_SQL),
 ]
 
