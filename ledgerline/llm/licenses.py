@@ -1,9 +1,10 @@
 """Licence notices in text, found by ordered signature rules.
 
 A text is first reduced to lower-case words with single spaces. Each rule whose
-own keyword is present there is tried in order, the most specific rules first;
-a rule cannot match without its keyword. What a rule matches is masked, so a later rule cannot report the same words, or words inside
-them, again: "GNU Lesser General Public License" is not also the GPL.
+own keyword is present there is tried; a rule cannot match without its keyword.
+Every match is an interval of the text. One that lies within a match of a more
+specific rule is dropped, so "MIT no attribution license" is not also a notice of
+any other MIT licence, while notices that merely overlap both count.
 """
 
 from __future__ import annotations
@@ -189,7 +190,8 @@ def scanned(docs: DataFrame) -> DataFrame:
     ``n_words`` counts the text's words. ``phrases`` is an array of (label,
     places, first_word, last_word) for the phrases in ``PHRASES`` whose words
     stand in a row somewhere; words count from 0. ``notices`` is an array of
-    (label, places, certainty), one for each signature rule that matched. Null
+    (label, places, certainty), one for each signature rule with a match that is
+    not inside one of an earlier rule. Null
     and empty texts have no words, phrases or notices, and repeated rows get
     equal results. The results replace columns of those names.
 
@@ -202,33 +204,59 @@ def scanned(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     # Each word in lower case between single spaces.
     words = F.translate(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), _GAP, " "), _UPPER, _UPPER.lower())
-    rules = ", ".join(
-        f"named_struct('label', '{label}', 'keyword', '{keyword}', 'pattern', '(?<= )(?:{pattern})(?= )', 'certainty', {certainty}D)"
-        for label, keyword, pattern, certainty in signature_rules()
-    )
-    # Many rules share a keyword, so each keyword is sought once.
-    keywords = ", ".join(f"'{keyword}'" for keyword in sorted({rule[1] for rule in signature_rules()}))
-    notices = f"""if(NOT words RLIKE '{any_keyword()}', array(), aggregate(
-        array({rules}),
-        named_struct('rest', words, 'keywords', filter(array({keywords}), k -> contains(words, k)),
-            'notices', CAST(array() AS array<struct<label: string, places: int, certainty: double>>)),
-        (done, r) -> if(array_contains(done.keywords, r.keyword) AND done.rest RLIKE r.pattern,
-            named_struct('rest', regexp_replace(done.rest, r.pattern, '#'), 'keywords', done.keywords, 'notices', array_append(
-                done.notices, named_struct('label', r.label, 'places', regexp_count(done.rest, r.pattern), 'certainty', r.certainty))),
-            done),
-        done -> done.notices))"""
-    phrases = ", ".join(_places(*phrase) for phrase in PHRASES.items())
     return (
         rows.withColumn("n_words", F.regexp_count(text, F.lit(_WORD)).cast("long"))
         .withColumn("words", words)
         .select(
             "document.*", "n_words",
-            F.expr(f"filter(array({phrases}), p -> p.places > 0)").alias("phrases"),
-            F.expr(notices).alias("notices"),
+            F.expr(f"filter(array({', '.join(_places(*phrase) for phrase in PHRASES.items())}), p -> p.places > 0)").alias("phrases"),
+            F.expr(_notices()).alias("notices"),
         )
     )
 
 
+# Matches whose places are added up at a time.
+_STEP = 256
+
+
+def _notices() -> str:
+    """SQL for the notices in ``words``: matches of all rules, without those inside a match of an earlier rule."""
+    signatures = signature_rules()
+    rules = "array(" + ", ".join(
+        f"named_struct('no', {no}, 'label', '{label}', 'keyword', '{keyword}', 'pattern', '(?<= )(?:{pattern})(?= )', 'certainty', {certainty}D)"
+        for no, (label, keyword, pattern, certainty) in enumerate(signatures)
+    ) + ")"
+    # Many rules share a keyword, so each keyword is sought once.
+    keywords = ", ".join(f"'{keyword}'" for keyword in sorted({rule[1] for rule in signatures}))
+    # The text before a rule's matches and the matches give their places, added up in two steps: adding to an array
+    # copies it, so no array that grows match by match may be long. The end is negative, so that of matches with the
+    # same start the longest is sorted first.
+    placed = f"""aggregate(slice(lengths, i, {_STEP}),
+        named_struct('at', done.at, 'found', CAST(array() AS array<struct<start: int, back: int, no: int>>)),
+        (part, m) -> named_struct('at', part.at + m.gap + m.match, 'found', array_append(part.found, named_struct(
+            'start', part.at + m.gap, 'back', -(part.at + m.gap + m.match), 'no', r.no))))"""
+    lengths = """filter(zip_with(regexp_extract_all(words, r.pattern, 0), split(words, r.pattern),
+        (match, gap) -> named_struct('match', length(match), 'gap', length(gap))), m -> m.match IS NOT NULL)"""
+    intervals = f"""flatten(transform(array({lengths}), lengths -> flatten(aggregate(sequence(1, size(lengths), {_STEP}),
+        named_struct('at', 0, 'found', CAST(array() AS array<array<struct<start: int, back: int, no: int>>>)),
+        (done, i) -> transform(array({placed}), part -> named_struct('at', part.at, 'found', array_append(done.found, part.found)))[0],
+        done -> done.found))))"""
+    matches = f"""flatten(flatten(transform(array(filter(array({keywords}), k -> contains(words, k))), held -> transform(
+        filter({rules}, r -> array_contains(held, r.keyword) AND words RLIKE r.pattern), r -> {intervals}))))"""
+    # In order of their starts, a match can only lie within one that came before and is still open.
+    kept = f"""aggregate(sort_array({matches}),
+        named_struct('open', CAST(array() AS array<struct<back: int, no: int>>), 'kept', CAST(array() AS array<struct<no: int, places: int>>)),
+        (done, m) -> named_struct(
+            'open', array_append(filter(done.open, o -> -o.back > m.start), named_struct('back', m.back, 'no', m.no)),
+            'kept', CASE WHEN exists(done.open, o -> o.back <= m.back AND o.no < m.no) THEN done.kept
+                WHEN exists(done.kept, k -> k.no = m.no)
+                THEN transform(done.kept, k -> named_struct('no', k.no, 'places', k.places + if(k.no = m.no, 1, 0)))
+                ELSE array_append(done.kept, named_struct('no', m.no, 'places', 1)) END),
+        done -> transform(sort_array(done.kept), k -> named_struct(
+            'label', {rules}[k.no].label, 'places', k.places, 'certainty', {rules}[k.no].certainty)))"""
+    return f"if(NOT words RLIKE '{any_keyword()}', array(), {kept})"
+
+
 def document_licenses(spark, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document; certainty 1 for a phrase."""
     return scanned(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).select(

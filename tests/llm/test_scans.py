@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import zstandard
@@ -258,3 +259,22 @@ def test_columns_of_any_name_pass_through(spark):
         assert all(r[c] == c for r in rows for c in set(names) - replaced.get(name, set())), name
         assert {"licenses": licenses.scanned, "simhash": simhash.deduplicated, "mixing": mixing.mixed_corpus, "warc": warc.with_revisits,
                 "credentials": credentials.without_secrets, "contamination": lambda d: contamination.clean(d, items)}[name](docs.limit(0)).count() == 0
+
+
+def test_notices_are_all_matches_outside_those_of_earlier_rules(spark):
+    draw = random.Random(21)
+    pieces = ["GNU", "Lesser", "General Public License", "version 2", "Released under the", "MIT License", "MIT no attribution license", "in the public domain",
+              "dedication and license", "Creative Commons Attribution", "non-commercial", "SPDX-License-Identifier: MIT", "plain words", "BSD license", "Apache License 2.0"]
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(1, 12))) for _ in range(60)] + [" ".join(draw.choices(pieces, k=900)), "in the public domain dedication and license"]
+    rules = licenses.signature_rules()
+
+    def expected(text: str) -> list[tuple[str, int, float]]:
+        words = " " + re.sub("[^a-z0-9]+", " ", text.lower()) + " "
+        found = [(no, *m.span()) for no, rule in enumerate(rules) if rule[1] in words for m in re.finditer(f"(?<= )(?:{rule[2]})(?= )", words)]
+        kept = [no for no, a, b in found if not any(n < no and x <= a and b <= y for n, x, y in found)]
+        return [(rules[no][0], kept.count(no), rules[no][3]) for no in sorted(set(kept))]
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [tuple(n) for n in r["notices"]] for r in licenses.scanned(docs).collect()}
+    assert got == {i: expected(t) for i, t in enumerate(texts)}
+    assert [label for label, *_ in got[len(texts) - 1]] == ["pddl", "public-domain"]
