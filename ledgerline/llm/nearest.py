@@ -40,17 +40,20 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     All arrays hold integers. A candidate with the query's own id is left out.
     """
     floats, wanted = vectors.astype(float), queries.astype(float)
-    bounds = [_summary(wanted, n) @ _summary(floats, n).T for n in levels]
+    summaries = [(_summary(wanted, n), _summary(floats, n)) for n in levels]
     for i, query in enumerate(queries):
         rows = np.flatnonzero(ids != query_ids[i])
         if not len(rows):
             continue
-        # The candidates with the best fine bounds set the score to reach.
-        likely = rows[np.argsort(-bounds[-1][i, rows], kind="stable")[:4 * k]]
-        reached = np.sort(vectors[likely] @ query)[-min(k, len(likely))]
-        for bound in bounds:
+        reached = -np.inf
+        for asked, given in summaries:
+            # Finer bounds are worked out only for what the coarser ones left.
+            bound = given[rows] @ asked[i]
+            # The candidates with the best bounds set the score to reach.
+            likely = rows if len(rows) <= 4 * k else rows[np.argpartition(-bound, 4 * k)[:4 * k]]
+            reached = max(reached, np.sort(vectors[likely] @ query)[-min(k, len(likely))])
             # Rounding in a bound is far below half a unit.
-            rows = rows[bound[i, rows] >= reached - 0.5]
+            rows = rows[bound >= reached - 0.5]
         scores = vectors[rows] @ query
         if len(rows) > k:
             keep = scores >= np.partition(scores, -k)[-k]
