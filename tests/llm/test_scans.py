@@ -113,6 +113,28 @@ def test_toxicity_from_single_words_in_long_texts(spark):
     assert toxicity.scored(docs, toxicity.learned(docs, labels.where("toxic = 0"))).where("score >= 0.3").count() == 0
 
 
+def test_toxicity_learns_from_long_texts_and_from_every_task(spark):
+    words = [f"word{i}" for i in range(300)]
+    draw = random.Random(6)
+
+    def text(i: int) -> str:
+        long = draw.choices(words, k=5200 if i % 4 == 0 else 200)
+        return " ".join([*long, "vilemonger", *long[:50]] if i % 4 == 0 else long)  # an insult made up for this test
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    short = spark.createDataFrame([(0, "word1 vilemonger word2"), (1, "word1 word3 word2")], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in toxicity.scored(short, toxicity.learned(docs, labels)).collect()}
+    assert got[0] >= 0.3 > got[1]
+    known = docs.join(labels, "doc_id").selectExpr("toxic AS label", "text").repartition(4)
+    merged = toxicity.untrained()
+    for number in range(4):
+        merged = toxicity.improved(known, merged, (1.0, 1.0), 2, number)
+    found = toxicity.thresholds(known, toxicity.model_of(merged), 20)
+    calls = [toxicity.model_of(merged).margin(toxicity.encoded(t)[0]) >= found[None] for t in ("word1 vilemonger", "word1 word2")]
+    assert calls == [True, False]
+
+
 def test_nearest_matches_all_inner_products(spark):
     draw = np.random.default_rng(6)
     vectors = [(i, draw.integers(-5, 6, 12).tolist()) for i in range(300)] + [(400, [1, 2]), (401, [3, 4])]
