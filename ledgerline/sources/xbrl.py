@@ -78,10 +78,9 @@ def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batch
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            for row in _facts_of(path, content if content is not None else b""):
+        # One file at a time is copied out of the batch.
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            for row in _facts_of(path.as_py(), content.as_py() or b""):
                 for col, v in zip(columns, row):
                     col.append(v)
                 if len(columns[0]) >= _FLUSH_ROWS:

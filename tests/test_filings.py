@@ -120,3 +120,22 @@ def test_brsr_routing(spark):
         ("csr", "2", "C"): "y",
         ("holdings", "1", "D"): "z",
     }
+
+
+def test_parser_holds_one_file_of_a_batch_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from ledgerline.sources.xbrl import _flatten
+
+    # Made up for this test: filings that are mostly a long comment.
+    content = b"<x><!--" + b"-x" * 100_000 + b"--><ScripCode>1</ScripCode></x>"
+    batch = pa.RecordBatch.from_pydict({"path": [f"/cg/{i}.xml" for i in range(100)], "content": [content] * 100})
+    tracemalloc.start()
+    try:
+        facts = sum(out.num_rows for out in _flatten(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert facts == 100 and peak < 10 * len(content)
