@@ -51,21 +51,23 @@ def _facts_of(path: str, content: bytes):
         yield (path, None, None, None, None, f"{type(exc).__name__}: {exc}")
         return
     open_elements = []
-    for number, (event, elem) in enumerate(ET.iterparse(io.BytesIO(content), events=("start", "end"))):
-        if event == "start":
-            # Half of the events before this one, if all elements were closed again, and the open ones count once.
-            open_elements.append((elem, (number + len(open_elements)) // 2 + 1))
-            continue
-        _, seq = open_elements.pop()
-        if open_elements:
-            open_elements[-1][0].remove(elem)
-        text = elem.text
-        if text is None or not text.strip():
-            continue
-        local = elem.tag.rsplit("}", 1)[-1]
-        context = elem.get("contextRef") or ""
-        if context or local in CONTEXT_FREE_ELEMENTS:
-            yield (path, seq, local, context or None, text.strip(), None)
+    # The parser outlives its last event in a reference cycle; closing the source frees the file's bytes at once.
+    with io.BytesIO(content) as source:
+        for number, (event, elem) in enumerate(ET.iterparse(source, events=("start", "end"))):
+            if event == "start":
+                # Half of the events before this one, if all elements were closed again, and the open ones count once.
+                open_elements.append((elem, (number + len(open_elements)) // 2 + 1))
+                continue
+            _, seq = open_elements.pop()
+            if open_elements:
+                open_elements[-1][0].remove(elem)
+            text = elem.text
+            if text is None or not text.strip():
+                continue
+            local = elem.tag.rsplit("}", 1)[-1]
+            context = elem.get("contextRef") or ""
+            if context or local in CONTEXT_FREE_ELEMENTS:
+                yield (path, seq, local, context or None, text.strip(), None)
 
 
 def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
