@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Short section codes of the three statements, as used in export folder names.
 SECTION_CODES = {"profit_and_loss": "PL", "balance_sheet": "BS", "cashflow": "CF"}
 
+# Tasks per core that write an export's files.
+_TASKS_PER_CORE = 4
+
 CSV_SCHEMA = "parameter string, report_date string, value string"
 
 
@@ -24,6 +27,15 @@ def statement_csv_rows(facts: DataFrame) -> DataFrame:
     )
 
 
+def dealt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring the rows of each file together, and deal the files over all cores.
+
+    Writing many small files takes time for each file, not for its bytes. Without
+    a fixed number of partitions, Spark would merge small ones into a few tasks.
+    """
+    return rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def export_statement_csv(facts: DataFrame, out_dir: str) -> DataFrame:
     """Write CSV with a header under ``company_id=<id>/section=<code>/`` and read it back.
 
@@ -70,7 +82,7 @@ def export_holdings_csv(holdings: DataFrame, out_dir: str) -> DataFrame:
         F.col("asset_type").alias("assetType"), "name", "category", "quantity", "price", "value", "status",
         F.col("opened_on").alias("date"), "portfolio_id", "seq",
     )
-    in_order = rows.repartition("portfolio_id").sortWithinPartitions("portfolio_id", F.desc("date"), "seq").drop("seq")
+    in_order = dealt(rows, "portfolio_id").sortWithinPartitions("portfolio_id", F.desc("date"), "seq").drop("seq")
     in_order.write.partitionBy("portfolio_id").options(**EXACT_CSV, nullValue="", emptyValue='""').csv(out_dir)
     # A file with line breaks in its values is read by one task, in order, so rising ids keep its lines in order.
     # Empty text is quoted and NULL is not. The reader tells them apart only if NULL stands for a text that no file holds.
