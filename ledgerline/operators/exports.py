@@ -45,7 +45,7 @@ def export_statement_csv(facts: DataFrame, out_dir: str) -> DataFrame:
     """
     rows = statement_csv_rows(facts)
     (
-        rows.repartition("company_id", "section")
+        dealt(rows, "company_id", "section")
         .write.mode("errorifexists")
         .partitionBy("company_id", "section")
         .option("header", True)
