@@ -90,3 +90,33 @@ def test_interrupted_inbox_batch_leaves_nothing_to_readers(spark, small, tmp_pat
     inbox.load_filings(files, companies, store, 0)
     rows = inbox.inbox_table(spark, store, "board_composition")
     assert inbox.loaded_files(spark, store).count() == 12 and rows.count() == rows.distinct().count()
+
+
+def test_many_small_filings_take_few_tasks(spark, tmp_path):
+    # Made up for this test: filings of one element, each in a file of its own.
+    folder = tmp_path / "inbox" / "brsr"
+    folder.mkdir(parents=True)
+    for i in range(300):
+        (folder / f"T{i}.xml").write_text('<x><A contextRef="Main">1</A></x>')
+    companies = spark.createDataFrame([(1, "Test", "T1")], "company_id long, full_name string, ticker string")
+    query = inbox.run_inbox(spark, str(tmp_path / "inbox"), companies, str(tmp_path / "store"))
+    jobs.drained(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 100
+    general = inbox.inbox_table(spark, str(tmp_path / "store"), "general")
+    assert general.count() == general.select("path").distinct().count() == 300
+
+
+def test_inbox_keeps_the_settings_of_its_session(spark):
+    listing, before = spark.conf.get(inbox.LISTING_TASKS, None), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("fs.example.setting", "x")
+    try:
+        own = inbox.listing_session(spark)
+        assert own.conf.get("spark.sql.shuffle.partitions") == "7" and own.conf.get("fs.example.setting") == "x"
+        assert int(own.conf.get(inbox.LISTING_TASKS)) == 4 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(inbox.LISTING_TASKS, None) == listing
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("fs.example.setting")
